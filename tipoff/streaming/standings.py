@@ -40,9 +40,21 @@ def standings_from_games(games: DataFrame) -> DataFrame:
                  F.sum("pa").cast("long").alias("points_against")))
 
 
+def _stream_folder(spark: SparkSession, path: str) -> tuple[str, str | None]:
+    """A file stream reads a folder; a single-file table streams its folder filtered to that file."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.getFileStatus(hpath).isDirectory():
+        return path, None
+    return str(hpath.getParent().toString()), hpath.getName()
+
+
 def run_standings_stream(spark: SparkSession, source_dir: str, table_path: str, checkpoint_dir: str,
                          max_files_per_trigger: int | None = None) -> DataFrame:
-    """Process every game file available under ``source_dir`` and return the standings table.
+    """Process every game file available at ``source_dir`` and return the standings table.
+
+    ``source_dir`` is a folder of Parquet files or a single Parquet file.
 
     The query runs with an available-now trigger and stops when the input is
     drained; rerunning with the same checkpoint resumes from the last committed
@@ -51,7 +63,10 @@ def run_standings_stream(spark: SparkSession, source_dir: str, table_path: str,
     reader = spark.readStream.schema(GAMES)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    stream = reader.parquet(source_dir)
+    folder, pattern = _stream_folder(spark, source_dir)
+    if pattern:
+        reader = reader.option("pathGlobFilter", pattern)
+    stream = reader.parquet(folder)
     distinct = stream.dropDuplicates(["game_id"])
     standings = standings_from_games(distinct)
 
