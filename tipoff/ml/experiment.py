@@ -100,6 +100,26 @@ class AlreadyRun(Exception):
         self.earlier = earlier
 
 
+# Rows per partition of a prepared fitting table. Matchup tables are small next
+# to the raw games; fitting over a few full partitions avoids per-task overhead
+# and keeps the per-task split statistics of tree learners few, while a large
+# table still spreads over as many partitions as its size needs.
+ROWS_PER_FIT_PARTITION = 200_000
+
+
+def _staged(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` to ``path``, read it back and cache it over as many partitions as it needs.
+
+    Writing cuts the lineage: the many fits, scorings and metric queries of a
+    search then plan over a plain Parquet scan instead of the whole feature and
+    imputation pipeline, and a lost executor recomputes from the written files.
+    """
+    df.write.mode("errorifexists").parquet(path)
+    back = df.sparkSession.read.parquet(path)
+    n = back.count()
+    return back.repartition(max(1, math.ceil(n / ROWS_PER_FIT_PARTITION))).persist(StorageLevel.MEMORY_AND_DISK)
+
+
 def _persist(df: DataFrame) -> DataFrame:
     return df.persist(StorageLevel.MEMORY_AND_DISK)
 
@@ -108,8 +128,9 @@ def prepare(train: DataFrame, rows: DataFrame, exp: Experiment, work_dir: str, t
             donor_fraction: float = 1.0):
     """Fit preprocessing on ``train`` and return (model, prepared train, prepared rows)."""
     prep = fit_preprocessing(train, exp.predictors, f"{work_dir}/donors_{tag}", donor_fraction=donor_fraction)
-    tr = _persist(with_label(prep.transform(train), exp.mode))
-    ro = _persist(with_label(prep.transform(rows), exp.mode)) if rows is not None else None
+    tr = _staged(with_label(prep.transform(train), exp.mode), f"{work_dir}/prepared_{tag}/train")
+    ro = (_staged(with_label(prep.transform(rows), exp.mode), f"{work_dir}/prepared_{tag}/rows")
+          if rows is not None else None)
     return prep, tr, ro
 
 
@@ -176,14 +197,31 @@ def select_best(results: DataFrame, metric: str) -> dict:
             if k not in ("candidate", "accuracy", "kappa", "rmse", "rsq", "ccc")}
 
 
+@dataclass
+class Fitted:
+    """A fitted model with its preprocessing and the scored rows.
+
+    ``scored`` reads the cached prepared rows; ``release`` frees them once the
+    predictions have been consumed or written.
+    """
+
+    scored: DataFrame
+    model: object
+    prep: object
+    prepared_rows: DataFrame
+
+    def release(self) -> None:
+        self.prepared_rows.unpersist()
+
+
 def fit_predict(train: DataFrame, rows: DataFrame, exp: Experiment, params: dict, work_dir: str, tag: str,
-                donor_fraction: float = 1.0):
-    """Fit preprocessing and the model on ``train``; return (prediction rows, model, prep)."""
+                donor_fraction: float = 1.0) -> Fitted:
+    """Fit preprocessing and the model on ``train`` and score ``rows``."""
     prep, tr, ro = prepare(train, rows, exp, work_dir, tag, donor_fraction)
     n_features = len(kept_predictors(prep))
     model = _fit(exp, params, tr, n_features)
-    scored = prediction_columns(model.transform(ro), exp.mode)
-    return scored, model, prep
+    tr.unpersist()
+    return Fitted(prediction_columns(model.transform(ro), exp.mode), model, prep, ro)
 
 
 def season_score(exp: Experiment, predictions: DataFrame):
@@ -221,11 +259,13 @@ def run_experiment(spark: SparkSession, data: DataFrame, prediction_data: DataFr
     assessment = roles.filter(F.col("role") == "assessment").drop("role")
     tuning = tune_grid(spark, analysis, assessment, exp, work_dir)
     best = select_best(tuning, "accuracy" if exp.mode == "classification" else "rmse")
-    holdout_scored, _, _ = fit_predict(train_part, test_part, exp, best, work_dir, "holdout")
-    holdout = _validation_metrics(exp, holdout_scored)
-    predictions, model, prep = fit_predict(data, prediction_data, exp, best, work_dir, "final")
+    held = fit_predict(train_part, test_part, exp, best, work_dir, "holdout")
+    holdout = _validation_metrics(exp, held.scored)
+    held.release()
+    final = fit_predict(data, prediction_data, exp, best, work_dir, "final")
+    predictions = final.scored
     out = {"predictions": predictions, "tuning": tuning, "best": best, "holdout": holdout,
-           "model": model, "preprocessing": prep}
+           "model": final.model, "preprocessing": final.prep, "fitted": final}
     if not submission_mode:
         score, measure = season_score(exp, predictions)
         out.update(score=score, measure=measure)

@@ -229,5 +229,5 @@ class KnnImputer(Estimator, _KnnParams, DefaultParamsReadable, DefaultParamsWrit
             h = F.xxhash64(F.lit("donor-sample"), *[F.col(c) for c in key])
             donors = donors.filter(F.pmod(h, F.lit(1_000_000)) < F.lit(int(frac * 1_000_000)))
         path = self.getOrDefault(self.donorPath)
-        donors.write.mode("overwrite").parquet(path)
+        donors.write.mode("errorifexists").parquet(path)
         return KnnImputerModel(cols, json.dumps(ranges), key, self.getOrDefault(self.k), frac, path)

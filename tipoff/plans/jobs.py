@@ -18,7 +18,7 @@ from tipoff.operators import records as rec_ops
 from tipoff.operators import registry as reg_ops
 from tipoff.plans.inputs import FeatureSet, Inputs
 from tipoff.schemas import RANK_SYSTEMS
-from tipoff.session import shared_dir
+from tipoff.session import fresh_dir
 from tipoff.sources import ingest
 from tipoff.sources.sinks import read_written, write_table
 
@@ -28,8 +28,10 @@ def _inputs(spark: SparkSession, root: str) -> Inputs:
 
 
 def _out(spark: SparkSession, out_dir: str | None, name: str) -> str:
-    base = out_dir or f"{shared_dir(spark)}/tables"
-    return f"{base.rstrip('/')}/{name}"
+    """``out_dir/name`` when the caller names a folder, else a new folder of this run."""
+    if out_dir:
+        return f"{out_dir.rstrip('/')}/{name}"
+    return fresh_dir(spark, f"tables/{name}")
 
 
 # --- seeds and rankings -------------------------------------------------------

@@ -1,8 +1,9 @@
 """Runnable model jobs over the labelled tournament matchups.
 
-Each job builds the matchup feature table from the input folder, writes it once
-to the shared folder (cutting the long feature lineage so every fit reads a
-small materialised table), and then learns from the training seasons only.
+The matchup feature table is built from the input folder and written once per
+application and input folder into the application's own folder (cutting the
+long feature lineage so every fit reads a small materialised table); every
+model job then learns from the training seasons only.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ from tipoff.operators.games import temporal_split
 from tipoff.plans.inputs import FeatureSet, Inputs
 from tipoff.plans.jobs import FULL_SIDE_COLUMNS
 from tipoff.schemas import SHIPPED_PREDICTORS
-from tipoff.session import shared_dir
+from tipoff.session import fresh_dir, path_exists, run_dir, shared_dir
 from tipoff.sources.sinks import read_written, write_table
 
 KEY = ["game_id", "ATeamID"]
@@ -33,24 +34,29 @@ BOOST_PARAMS = {"mtry": 10, "trees": 100, "min_n": 10, "tree_depth": 3, "learn_r
 ELASTIC_NET_PARAMS = {"penalty": 0.01, "mixture": 0.5}
 
 
-def work_dir(spark: SparkSession, root: str, name: str) -> str:
+def work_dir(spark: SparkSession, name: str) -> str:
+    """A new folder for one job's intermediate tables."""
+    return fresh_dir(spark, f"work/{name}")
+
+
+def _once(spark: SparkSession, root: str, name: str, build) -> DataFrame:
+    """Write ``build()`` for this input folder once per application; read it back."""
     tag = hashlib.sha1(root.encode()).hexdigest()[:12]
-    return f"{shared_dir(spark)}/work/{tag}/{name}"
+    path = f"{run_dir(spark)}/matchups/{tag}/{name}"
+    if not path_exists(spark, f"{path}/_SUCCESS"):
+        write_table(build(), path)
+    return read_written(spark, path)
 
 
 def materialised_matchups(spark: SparkSession, root: str, cutoff: int = 2015) -> DataFrame:
     """The full matchup feature table with its Train/Test split, written once and read back."""
-    path = f"{work_dir(spark, root, 'matchups')}/labelled"
-    fs = FeatureSet(Inputs(spark, root))
-    write_table(temporal_split(fs.matchup_features(FULL_SIDE_COLUMNS), cutoff), path)
-    return read_written(spark, path)
+    return _once(spark, root, f"labelled_{cutoff}", lambda: temporal_split(
+        FeatureSet(Inputs(spark, root)).matchup_features(FULL_SIDE_COLUMNS), cutoff))
 
 
 def materialised_scoring(spark: SparkSession, root: str) -> DataFrame:
-    path = f"{work_dir(spark, root, 'matchups')}/scoring"
-    fs = FeatureSet(Inputs(spark, root))
-    write_table(fs.scoring_matchups(FULL_SIDE_COLUMNS), path)
-    return read_written(spark, path)
+    return _once(spark, root, "scoring",
+                 lambda: FeatureSet(Inputs(spark, root)).scoring_matchups(FULL_SIDE_COLUMNS))
 
 
 def _train(mf: DataFrame) -> DataFrame:
@@ -72,7 +78,7 @@ def knn_impute(spark: SparkSession, root: str, donor_fraction: float = 1.0, k: i
     mf = materialised_matchups(spark, root)
     name = "donors_exact" if donor_fraction >= 1.0 else "donors_sampled"
     model = KnnImputer(inputCols=SHIPPED_PREDICTORS, keyCols=KEY, k=k, donorFraction=donor_fraction,
-                       donorPath=f"{work_dir(spark, root, 'knn')}/{name}").fit(_train(mf))
+                       donorPath=f"{work_dir(spark, 'knn')}/{name}").fit(_train(mf))
     return _predictor_table(model.transform(mf))
 
 
@@ -114,8 +120,8 @@ def validation_split_rows(spark: SparkSession, root: str) -> DataFrame:
 def _predict_test(spark: SparkSession, root: str, family: str, mode: str, params: dict) -> DataFrame:
     mf = materialised_matchups(spark, root)
     exp = ex.Experiment(type_of_model=family, mode=mode)
-    scored, _, _ = ex.fit_predict(_train(mf), mf.filter(F.col("split") == "Test"), exp, params,
-                                  work_dir(spark, root, f"{family}_{mode}"), "test")
+    scored = ex.fit_predict(_train(mf), mf.filter(F.col("split") == "Test"), exp, params,
+                            work_dir(spark, f"{family}_{mode}"), "test").scored
     if mode == "classification":
         return scored.select(*KEY, "Season", "pred_win", "pred_lose", "pred_class")
     return scored.select(*KEY, "Season", "pred")
@@ -151,13 +157,13 @@ def tune_grid(spark: SparkSession, root: str, grid_size: int = 10, family: str =
     exp = ex.Experiment(type_of_model=family, mode=mode, grid_size=grid_size)
     return ex.tune_grid(spark, roles.filter(F.col("role") == "analysis").drop("role"),
                         roles.filter(F.col("role") == "assessment").drop("role"), exp,
-                        work_dir(spark, root, "tune_grid"))
+                        work_dir(spark, "tune_grid"))
 
 
 def feature_importance(spark: SparkSession, root: str, params: dict | None = None) -> DataFrame:
     """Impurity importance of a random forest fitted on every labelled matchup."""
     mf = materialised_matchups(spark, root)
-    prep = fit_preprocessing(mf, SHIPPED_PREDICTORS, f"{work_dir(spark, root, 'importance')}/donors")
+    prep = fit_preprocessing(mf, SHIPPED_PREDICTORS, f"{work_dir(spark, 'importance')}/donors")
     kept = kept_predictors(prep)
     data = with_label(prep.transform(mf), "classification")
     p = dict(FOREST_PARAMS, **(params or {}))
@@ -172,12 +178,10 @@ def feature_importance(spark: SparkSession, root: str, params: dict | None = Non
 # --- experiments --------------------------------------------------------------
 
 def registry_path(spark: SparkSession, root: str, runs: DataFrame) -> str:
-    """The append-only registry, seeded from the input ``runs`` table on first use."""
-    path = f"{work_dir(spark, root, 'registry')}/runs"
-    jvm = spark.sparkContext._jvm
-    hp = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hp.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(hp):
+    """The append-only registry of this application, seeded from the input ``runs`` table on first use."""
+    tag = hashlib.sha1(root.encode()).hexdigest()[:12]
+    path = f"{run_dir(spark)}/registry/{tag}"
+    if not path_exists(spark, path):
         runs.write.mode("errorifexists").parquet(path)
     return path
 
@@ -197,8 +201,9 @@ def evaluate_experiment(spark: SparkSession, root: str, exp: ex.Experiment | Non
     from tipoff.operators.registry import earlier_runs
 
     try:
-        ex.run_experiment(spark, _train(mf), mf.filter(F.col("split") == "Test"), exp, reg,
-                          work_dir(spark, root, "evaluate"))
+        res = ex.run_experiment(spark, _train(mf), mf.filter(F.col("split") == "Test"), exp, reg,
+                                work_dir(spark, "evaluate"))
+        res["fitted"].release()
     except ex.AlreadyRun:
         pass
     return earlier_runs(cfg, spark.read.parquet(reg))
@@ -209,8 +214,9 @@ def score_tournament(spark: SparkSession, root: str, grid_size: int = 100, out_d
     mf = materialised_matchups(spark, root)
     scoring = materialised_scoring(spark, root)
     exp = ex.Experiment(grid_size=grid_size, notes="submission")
-    res = ex.run_experiment(spark, mf.drop("split"), scoring, exp, None, work_dir(spark, root, "submission"),
+    res = ex.run_experiment(spark, mf.drop("split"), scoring, exp, None, work_dir(spark, "submission"),
                             submission_mode=True)
     folder = ex.write_submission(spark, res["predictions"], exp.mode,
                                  out_dir or f"{shared_dir(spark)}/submissions")
+    res["fitted"].release()
     return spark.read.option("header", True).schema("ID string, Pred double").csv(folder)

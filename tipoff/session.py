@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 import tempfile
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -57,3 +58,24 @@ def shared_dir(spark: SparkSession) -> str:
     spark.conf.set("spark.checkpoint.dir", folder)
     sc.setCheckpointDir(folder)
     return folder
+
+
+def run_dir(spark: SparkSession) -> str:
+    """This application's own folder inside the shared folder.
+
+    Intermediate and default output tables live here, so a job only ever
+    replaces files written by the same application.
+    """
+    return f"{shared_dir(spark)}/tipoff-runs/{spark.sparkContext.applicationId}"
+
+
+def fresh_dir(spark: SparkSession, name: str) -> str:
+    """A new, not yet existing folder ``name-<random>`` in this application's folder."""
+    return f"{run_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on its file system (local, HDFS or object store)."""
+    jvm = spark.sparkContext._jvm
+    hp = jvm.org.apache.hadoop.fs.Path(path)
+    return hp.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hp)

@@ -1,8 +1,9 @@
 """Table and file writers.
 
-Rebuilt tables are written with a static overwrite, so a rerun replaces the whole
-table and never appends; Spark's commit protocol only publishes files of a
-finished job, so a stopped run leaves no half-written rows to be read twice.
+Tables are written to folders that must not exist yet: a job never deletes data
+it did not write. Spark's commit protocol only publishes the files of a finished
+job, so a stopped run leaves no half-written rows behind. Jobs that rebuild a
+table take a new folder per run (see ``tipoff.session.fresh_dir``).
 """
 
 from __future__ import annotations
@@ -12,8 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
                 fmt: str = "parquet") -> None:
-    """Replace the table at ``path`` with ``df``."""
-    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static").format(fmt)
+    """Write ``df`` as a new table at ``path``; fails if ``path`` already exists."""
+    writer = df.write.mode("errorifexists").format(fmt)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.save(path)
@@ -27,11 +28,6 @@ def read_written(spark: SparkSession, path: str, schema=None, fmt: str = "parque
     return reader.load(path)
 
 
-def csv_sink(df: DataFrame, path: str) -> None:
-    """Overwrite a CSV folder with a header line."""
-    df.write.mode("overwrite").option("header", True).csv(path)
-
-
 def append_rows(df: DataFrame, path: str, fmt: str = "parquet") -> None:
     """Append rows to an append-only table."""
     df.write.mode("append").format(fmt).save(path)
@@ -40,12 +36,11 @@ def append_rows(df: DataFrame, path: str, fmt: str = "parquet") -> None:
 def prediction_sink(df: DataFrame, root: str, mode: str, run_date: str, run_id: int) -> str:
     """Keep each run's predictions under ``root/mode=../run_date=../run_id=..`` as CSV with a header.
 
-    Only that run's partition is replaced (dynamic partition overwrite), so earlier
-    submissions are kept. Returns the partition folder written.
+    Rows are appended under a run id not used before, so earlier submissions are
+    kept untouched. Returns the partition folder written.
     """
     from pyspark.sql import functions as F
 
     out = df.withColumns({"mode": F.lit(mode), "run_date": F.lit(run_date), "run_id": F.lit(int(run_id))})
-    (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").option("header", True)
-     .partitionBy("mode", "run_date", "run_id").csv(root))
+    out.write.mode("append").option("header", True).partitionBy("mode", "run_date", "run_id").csv(root)
     return f"{root.rstrip('/')}/mode={mode}/run_date={run_date}/run_id={int(run_id)}"

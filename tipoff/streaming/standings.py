@@ -4,10 +4,11 @@ Games arrive as files in a folder. The stream de-duplicates games by
 ``game_id`` (the key set is kept in the state store, spread over its
 partitions, so a repeated game is never counted twice even across restarts),
 mirrors each game into its two teams and keeps a running aggregate per
-(Season, TeamID). Each micro-batch replaces the standings table with the full
-current state (complete output), an idempotent write, so replaying a batch
-after a failure gives the same table. Late games count like any other: no
-watermark drops them.
+(Season, TeamID). Each micro-batch publishes the full current state (complete
+output) as its own folder ``batch_id=N`` of the standings table, written once:
+a batch replayed after a failure finds its folder committed and skips it, so
+no file is ever rewritten or deleted. Readers take the newest committed batch.
+Late games count like any other: no watermark drops them.
 """
 
 from __future__ import annotations
@@ -16,7 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tipoff.schemas import GAMES
-from tipoff.sources.sinks import read_written, write_table
+from tipoff.session import path_exists
+from tipoff.sources.sinks import read_written
 
 STANDINGS_COLUMNS = ["Season", "TeamID", "games", "wins", "losses", "points_for", "points_against"]
 
@@ -71,7 +73,9 @@ def run_standings_stream(spark: SparkSession, source_dir: str, table_path: str,
     standings = standings_from_games(distinct)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        write_table(batch.select(*STANDINGS_COLUMNS), table_path)
+        folder = f"{table_path.rstrip('/')}/batch_id={batch_id}"
+        if not path_exists(spark, f"{folder}/_SUCCESS"):
+            batch.select(*STANDINGS_COLUMNS).write.mode("append").parquet(folder)
 
     query = (standings.writeStream.outputMode("complete")
              .option("checkpointLocation", checkpoint_dir)
@@ -79,4 +83,19 @@ def run_standings_stream(spark: SparkSession, source_dir: str, table_path: str,
              .trigger(availableNow=True)
              .start())
     query.awaitTermination()
-    return read_written(spark, table_path).select(*STANDINGS_COLUMNS)
+    return latest_standings(spark, table_path)
+
+
+def latest_standings(spark: SparkSession, table_path: str) -> DataFrame:
+    """The standings of the newest committed micro-batch in ``table_path``."""
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(table_path)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    batches = []
+    for st in fs.listStatus(root):
+        name = st.getPath().getName()
+        if name.startswith("batch_id=") and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
+            batches.append(int(name.split("=", 1)[1]))
+    if not batches:
+        raise FileNotFoundError(f"no committed standings batch under {table_path}")
+    return read_written(spark, f"{table_path.rstrip('/')}/batch_id={max(batches)}").select(*STANDINGS_COLUMNS)
