@@ -28,6 +28,11 @@ def read_written(spark: SparkSession, path: str, schema=None, fmt: str = "parque
     return reader.load(path)
 
 
+def csv_sink(df: DataFrame, path: str) -> None:
+    """Write ``df`` as a new CSV folder with a header line; fails if ``path`` exists."""
+    df.write.mode("errorifexists").option("header", True).csv(path)
+
+
 def append_rows(df: DataFrame, path: str, fmt: str = "parquet") -> None:
     """Append rows to an append-only table."""
     df.write.mode("append").format(fmt).save(path)
