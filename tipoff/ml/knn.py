@@ -30,6 +30,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tipoff.functions.columns import any_null
 from tipoff.ml.preprocess import _StatsParams
 
 QUERY_CHUNK_ROWS = 20_000
@@ -37,13 +38,6 @@ DONOR_BLOCK_ROWS = 10_000
 SLICE_ROWS = 32
 
 
-def _any_null(cols: list[str]):
-    cond = F.lit(False)
-    for c in cols:
-        cond = cond | F.col(c).isNull()
-    return cond
-
-
 QID = ["_qid1", "_qid2"]
 
 
@@ -132,7 +126,7 @@ def knn_fill_values(queries: DataFrame, donors: DataFrame, cols: list[str], key:
     """
     query_key = list(query_key or key)
     vals = [F.col(c).cast("double").alias(c) for c in cols]
-    q = queries.filter(_any_null(cols)).select(*_row_id(query_key), *vals)
+    q = queries.filter(any_null(cols)).select(*_row_id(query_key), *vals)
     if query_key == list(key):
         d = donors.select(*_row_id(key), *[F.col(c) for c in key], *vals)
     else:

@@ -8,12 +8,10 @@ computed per season and the seasons are then averaged with equal weight.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-
-def _nan_to_null(c: Column) -> Column:
-    return F.nanvl(c, F.lit(None).cast("double"))
+from tipoff.functions.columns import clip, nan_to_null
 
 
 def accuracy(df: DataFrame, truth: str = "win", pred: str = "pred_class") -> DataFrame:
@@ -42,7 +40,7 @@ def rmse(df: DataFrame, truth: str = "win_by", pred: str = "pred") -> DataFrame:
 
 def rsq(df: DataFrame, truth: str = "win_by", pred: str = "pred") -> DataFrame:
     """Squared Pearson correlation (not ``1 - SSE/SST``); null when either side is constant."""
-    r = _nan_to_null(F.corr(F.col(truth).cast("double"), F.col(pred).cast("double")))
+    r = nan_to_null(F.corr(F.col(truth).cast("double"), F.col(pred).cast("double")))
     return df.agg((r * r).alias("rsq"))
 
 
@@ -61,11 +59,6 @@ def season_rmse(df: DataFrame, truth: str = "win_by", pred: str = "pred", season
     return per.agg(F.avg("_m").alias("season_rmse"), F.count(F.lit(1)).alias("n_seasons"))
 
 
-def clip(c: Column, lo: float, hi: float) -> Column:
-    """Clamp to [lo, hi]; null stays null."""
-    return F.when(c > hi, F.lit(hi)).when(c < lo, F.lit(lo)).otherwise(c)
-
-
 def season_log_loss(df: DataFrame, truth: str = "win", prob: str = "pred_win", season: str = "Season",
                     lo: float = 0.001, hi: float = 0.999, positive: str = "win") -> DataFrame:
     """Log loss of clipped win probabilities per season, averaged over seasons."""

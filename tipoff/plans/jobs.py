@@ -9,7 +9,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tipoff.operators import conferences as conf_ops
 from tipoff.operators import form as form_ops
 from tipoff.operators import games as game_ops
 from tipoff.operators import matchups as mu
