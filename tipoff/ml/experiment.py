@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from tipoff.ml import metrics
 from tipoff.ml.models import (
-    early_stop_column,
+    fit_boosted,
     fit_preprocessing,
     kept_predictors,
     make_estimator,
@@ -117,7 +117,12 @@ def _staged(df: DataFrame, path: str) -> DataFrame:
     df.write.mode("errorifexists").parquet(path)
     back = df.sparkSession.read.parquet(path)
     n = back.count()
-    return back.repartition(max(1, math.ceil(n / ROWS_PER_FIT_PARTITION))).persist(StorageLevel.MEMORY_AND_DISK)
+    # Place and order rows by their key, so seeded learners see the same rows in
+    # the same order whatever the file layout, and a refit gives the same model.
+    key = [c for c in ("ID", "game_id", "ATeamID") if c in back.columns]
+    parts = max(1, math.ceil(n / ROWS_PER_FIT_PARTITION))
+    placed = back.repartition(parts, *key).sortWithinPartitions(*key) if key else back.repartition(parts)
+    return placed.persist(StorageLevel.MEMORY_AND_DISK)
 
 
 def _persist(df: DataFrame) -> DataFrame:
@@ -135,12 +140,9 @@ def prepare(train: DataFrame, rows: DataFrame, exp: Experiment, work_dir: str, t
 
 
 def _fit(exp: Experiment, params: dict, train: DataFrame, n_features: int):
-    p = dict(params)
-    data = train
     if exp.type_of_model == "boost_tree":
-        data = early_stop_column(train)
-        p["validation_col"] = "_validation"
-    return make_estimator(exp.type_of_model, exp.mode, p, n_features, exp.seed).fit(data)
+        return fit_boosted(exp.mode, params, train, n_features, exp.seed)
+    return make_estimator(exp.type_of_model, exp.mode, params, n_features, exp.seed).fit(train)
 
 
 def _validation_metrics(exp: Experiment, scored: DataFrame) -> dict:

@@ -28,10 +28,10 @@ from tipoff.sources.sinks import read_written, write_table
 
 KEY = ["game_id", "ATeamID"]
 
-FOREST_PARAMS = {"mtry": 5, "min_n": 10, "trees": 200}
+FOREST_PARAMS = {"mtry": 5, "min_n": 20, "trees": 200}
 BOOST_PARAMS = {"mtry": 10, "trees": 100, "min_n": 10, "tree_depth": 3, "learn_rate": 0.05,
                 "loss_reduction": 1e-6, "sample_size": 0.8}
-ELASTIC_NET_PARAMS = {"penalty": 0.01, "mixture": 0.5}
+ELASTIC_NET_PARAMS = {"penalty": 0.05, "mixture": 0.5}
 
 
 def work_dir(spark: SparkSession, name: str) -> str:
