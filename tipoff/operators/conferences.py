@@ -18,7 +18,7 @@ def clean_conferences(conferences: DataFrame) -> DataFrame:
             .agg(F.min(F.lower(F.trim(F.col("ConfAbbrev")))).alias("ConfAbbrev")))
 
 
-def conference_edges(games: DataFrame, conferences: DataFrame) -> DataFrame:
+def conference_edges(games: DataFrame, conferences: DataFrame, dedupe: bool = True) -> DataFrame:
     """Per season, one row per (winning conference, losing conference) pair that occurred.
 
     ``n`` is 0 within a conference and 1 across conferences: a flag, not a count.
@@ -27,7 +27,7 @@ def conference_edges(games: DataFrame, conferences: DataFrame) -> DataFrame:
     per team-season, so adaptive execution broadcasts it once it is measured small.
     """
     conf = clean_conferences(conferences).filter(F.col("ConfAbbrev").isNotNull())
-    g = distinct_games(games).select("Season", "WTeamID", "LTeamID")
+    g = (distinct_games(games) if dedupe else games).select("Season", "WTeamID", "LTeamID")
     w = conf.select("Season", F.col("TeamID").alias("WTeamID"), F.col("ConfAbbrev").alias("WConf"))
     lc = conf.select("Season", F.col("TeamID").alias("LTeamID"), F.col("ConfAbbrev").alias("LConf"))
     pairs = (g.join(w, ["Season", "WTeamID"], "inner").join(lc, ["Season", "LTeamID"], "inner")

@@ -56,14 +56,15 @@ def team_game_stats(games: DataFrame, dedupe: bool = True) -> DataFrame:
     )
 
 
-def season_averages(games: DataFrame) -> DataFrame:
+def season_averages(games: DataFrame, dedupe: bool = True) -> DataFrame:
     """Per (Season, TeamID): mean score and box score, win rate and mean margin.
 
     Means skip nulls and are null when every value is null. The aggregate runs
     map-side first, so only one partial row per team and task is shuffled, and a
     team holding a large share of the rows does not concentrate the work.
+    ``dedupe=False`` skips the copy removal for games already unique per game_id.
     """
-    rows = team_game_stats(games)
+    rows = team_game_stats(games, dedupe)
     aggs = [F.avg("Score").alias("Score")] + [F.avg(s).alias(s) for s in BOX_STATS]
     aggs += [F.avg("win").alias("avg_win"), F.avg("win_by").alias("avg_win_by")]
     return rows.groupBy("Season", "TeamID").agg(*aggs)
@@ -91,12 +92,13 @@ def season_participants(games: DataFrame) -> DataFrame:
             .distinct())
 
 
-def game_log(games: DataFrame) -> DataFrame:
+def game_log(games: DataFrame, dedupe: bool = True) -> DataFrame:
     """Each game once from each team's side, with opponent, both scores, result and margin.
 
     ``win_by`` is the winner's margin on both rows; it is not negated on the loser's row.
+    ``dedupe=False`` skips the copy removal for games already unique per game_id.
     """
-    g = distinct_games(games)
+    g = distinct_games(games) if dedupe else games
     margin = F.col("WScore") - F.col("LScore")
 
     def side(a: str, b: str, won: int) -> Column:

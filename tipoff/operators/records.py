@@ -43,13 +43,13 @@ def _running(log: DataFrame, team: str, won: Column, prefix: str) -> DataFrame:
             .drop("_prior_n", "_prior_w"))
 
 
-def running_records(games: DataFrame) -> DataFrame:
+def running_records(games: DataFrame, dedupe: bool = True) -> DataFrame:
     """Game-log rows with both teams' season-to-date games, wins, losses and win rate.
 
     Counts include the row's own game. A's record runs over rows with that
     ATeamID, B's over rows with that BTeamID (B wins a row when ``win`` is 0).
     """
-    log = game_log(games).select("game_id", "Season", "DayNum", "ATeamID", "BTeamID", "win")
+    log = game_log(games, dedupe).select("game_id", "Season", "DayNum", "ATeamID", "BTeamID", "win")
     with_a = _running(log, "ATeamID", F.col("win") == 1, "A")
     with_b = _running(with_a, "BTeamID", F.col("win") == 0, "B")
     return with_b.select(
@@ -60,7 +60,7 @@ def running_records(games: DataFrame) -> DataFrame:
 
 
 def quality_wins(games: DataFrame, min_games: int = 10, good: float = 0.6, bad: float = 0.3,
-                 corrected_losses: bool = False) -> DataFrame:
+                 corrected_losses: bool = False, dedupe: bool = True) -> DataFrame:
     """Wins over strong opponents and losses to weak ones, once both teams have played enough.
 
     Keeps running-record rows where both sides have at least ``min_games`` games.
@@ -70,7 +70,7 @@ def quality_wins(games: DataFrame, min_games: int = 10, good: float = 0.6, bad:
     running loss count among its opponents, as the original feature set defines it;
     ``corrected_losses=True`` gives the team's own largest running loss count.
     """
-    rec = running_records(games).filter((F.col("A_games") >= min_games) & (F.col("B_games") >= min_games))
+    rec = running_records(games, dedupe).filter((F.col("A_games") >= min_games) & (F.col("B_games") >= min_games))
     loss_col = F.max("A_losses") if corrected_losses else F.max("B_losses")
     return (rec.groupBy("Season", F.col("ATeamID").alias("TeamID"))
             .agg(F.count_if((F.col("win") == 1) & (F.col("B_win_rate") > F.lit(float(good)))).alias("good_wins"),
@@ -79,7 +79,8 @@ def quality_wins(games: DataFrame, min_games: int = 10, good: float = 0.6, bad:
                  loss_col.alias("losses")))
 
 
-def opponent_tiers(games: DataFrame, ratings: DataFrame, top: float = 30, bottom: float = 75) -> DataFrame:
+def opponent_tiers(games: DataFrame, ratings: DataFrame, top: float = 30, bottom: float = 75,
+                   dedupe: bool = True) -> DataFrame:
     """Flag each game-log row by the opponent's rating tier.
 
     ``ratings`` is the cleaned ratings table (one row per Season, TeamID).
@@ -87,7 +88,7 @@ def opponent_tiers(games: DataFrame, ratings: DataFrame, top: float = 30, bottom
     both are null when the opponent is unrated. The ratings side is small next to
     the game log, so adaptive execution broadcasts it when its measured size allows.
     """
-    log = game_log(games).select("game_id", "Season", "ATeamID", "BTeamID", "win")
+    log = game_log(games, dedupe).select("game_id", "Season", "ATeamID", "BTeamID", "win")
     opp = ratings.select("Season", F.col("TeamID").alias("BTeamID"), F.col("rank_avg").alias("B_rank_avg"))
     return (log.join(opp, ["Season", "BTeamID"], "left")
             .select("game_id", "Season", "ATeamID", "BTeamID", "win", "B_rank_avg",

@@ -3,10 +3,19 @@
 ``Inputs`` reads each table lazily with its declared schema. ``FeatureSet``
 derives the cleaned and per-team tables from them; each property is built on
 first use and reused, so one job that needs several of them plans them once.
+
+Several features read the regular-season games (season averages, running
+records twice, quality wins, opponent tiers, conference edges). A job that
+composes them sets ``shared_games``: the games are then de-duplicated once,
+written to the application's folder and read back, so the largest game table
+is shuffled on ``game_id`` once per job instead of once per feature, each
+feature reads only its columns from the written copy, and the feature lineage
+restarts from files after a lost executor.
 """
 
 from __future__ import annotations
 
+import hashlib
 from dataclasses import dataclass, field
 from functools import cached_property
 
@@ -18,7 +27,38 @@ from tipoff.operators import matchups as mu
 from tipoff.operators import rankings as rank_ops
 from tipoff.operators import ratings as rating_ops
 from tipoff.operators import records as rec_ops
-from tipoff.sources.tables import read_table
+from tipoff.session import path_exists, run_dir
+from tipoff.sources.sinks import read_written, write_table
+from tipoff.sources.tables import read_table, table_path
+
+
+def input_stamp(spark: SparkSession, path: str) -> str:
+    """Path, total size and modification time of an input, so a replaced input is not mistaken for a written copy."""
+    jvm = spark.sparkContext._jvm
+    hp = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hp.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(hp):
+        return path
+    size = fs.getContentSummary(hp).getLength()
+    return f"{path}|{size}|{fs.getFileStatus(hp).getModificationTime()}"
+
+
+def written_once(spark: SparkSession, stamp: str, name: str, build) -> DataFrame:
+    """Write ``build()`` once per application and input ``stamp`` into the application's folder; read it back.
+
+    Spark publishes ``_SUCCESS`` only when the write commits, so a failed write is
+    rebuilt into a new folder by the next call rather than read half-written.
+    """
+    tag = hashlib.sha1(stamp.encode()).hexdigest()[:16]
+    base = f"{run_dir(spark)}/written/{tag}/{name}"
+    path = base
+    attempt = 0
+    while path_exists(spark, path) and not path_exists(spark, f"{path}/_SUCCESS"):
+        attempt += 1
+        path = f"{base}-retry{attempt}"
+    if not path_exists(spark, f"{path}/_SUCCESS"):
+        write_table(build(), path)
+    return read_written(spark, path)
 
 
 @dataclass
@@ -71,11 +111,23 @@ class FeatureSet:
     """Cleaned tables and team-season features derived from one set of inputs."""
 
     def __init__(self, inputs: Inputs, quality_min_games: int = 10, top_tier: float = 30,
-                 bottom_tier: float = 75):
+                 bottom_tier: float = 75, shared_games: bool = False):
         self.inputs = inputs
         self.quality_min_games = quality_min_games
         self.top_tier = top_tier
         self.bottom_tier = bottom_tier
+        self.shared_games = shared_games
+
+    @cached_property
+    def _games(self) -> tuple[DataFrame, bool]:
+        """The regular-season games and whether a consumer must still remove copies."""
+        if not self.shared_games:
+            return self.inputs.regular_games, True
+        spark, root = self.inputs.spark, self.inputs.root
+        stamp = input_stamp(spark, table_path(root, "regular_games"))
+        games = written_once(spark, stamp, "distinct_regular_games",
+                             lambda: game_ops.distinct_games(self.inputs.regular_games))
+        return games, False
 
     @cached_property
     def ratings(self) -> DataFrame:
@@ -87,15 +139,18 @@ class FeatureSet:
 
     @cached_property
     def season_averages(self) -> DataFrame:
-        return game_ops.season_averages(self.inputs.regular_games)
+        games, dedupe = self._games
+        return game_ops.season_averages(games, dedupe)
 
     @cached_property
     def quality_wins(self) -> DataFrame:
-        return rec_ops.quality_wins(self.inputs.regular_games, min_games=self.quality_min_games)
+        games, dedupe = self._games
+        return rec_ops.quality_wins(games, min_games=self.quality_min_games, dedupe=dedupe)
 
     @cached_property
     def opponent_tiers(self) -> DataFrame:
-        return rec_ops.opponent_tiers(self.inputs.regular_games, self.ratings, self.top_tier, self.bottom_tier)
+        games, dedupe = self._games
+        return rec_ops.opponent_tiers(games, self.ratings, self.top_tier, self.bottom_tier, dedupe)
 
     @cached_property
     def quadrant_records(self) -> DataFrame:
@@ -103,7 +158,8 @@ class FeatureSet:
 
     @cached_property
     def conference_edges(self) -> DataFrame:
-        return conf_ops.conference_edges(self.inputs.regular_games, self.inputs.conferences)
+        games, dedupe = self._games
+        return conf_ops.conference_edges(games, self.inputs.conferences, dedupe)
 
     @cached_property
     def conference_records(self) -> DataFrame:

@@ -144,11 +144,11 @@ def style_clusters(spark: SparkSession, root: str) -> DataFrame:
 # --- matchup tables -----------------------------------------------------------
 
 def matchup_features(spark: SparkSession, root: str) -> DataFrame:
-    return FeatureSet(_inputs(spark, root)).matchup_features()
+    return FeatureSet(_inputs(spark, root), shared_games=True).matchup_features()
 
 
 def scoring_matchups(spark: SparkSession, root: str) -> DataFrame:
-    return FeatureSet(_inputs(spark, root)).scoring_matchups()
+    return FeatureSet(_inputs(spark, root), shared_games=True).scoring_matchups()
 
 
 FULL_SIDE_COLUMNS = mu.ALL_TEAM_COLUMNS + list(RANK_SYSTEMS) + ["Seed", "quad_wins", "quad_loss"]
@@ -158,7 +158,7 @@ TEAM_FEATURE_OUTPUT = ["Season", "TeamID"] + mu.TEAM_FEATURE_COLUMNS
 
 def build_team_features(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Write the team-season feature table (all rating and average columns) and return it."""
-    fs = FeatureSet(_inputs(spark, root))
+    fs = FeatureSet(_inputs(spark, root), shared_games=True)
     path = _out(spark, out_dir, "team_features")
     write_table(mu.team_feature_table(fs.team_features), path, ["Season"])
     written = read_written(spark, path)
@@ -172,7 +172,7 @@ TRAINING_OUTPUT = ["game_id", "Season", "ATeamID", "BTeamID", "win", "win_by", "
 def build_training_matchups(spark: SparkSession, root: str, out_dir: str | None = None,
                             cutoff: int = 2015) -> DataFrame:
     """Write the labelled matchup table, split into Train and Test partitions, and return it."""
-    fs = FeatureSet(_inputs(spark, root))
+    fs = FeatureSet(_inputs(spark, root), shared_games=True)
     table = game_ops.temporal_split(fs.matchup_features(FULL_SIDE_COLUMNS), cutoff)
     path = _out(spark, out_dir, "training_matchups")
     write_table(table, path, ["split"])
@@ -184,7 +184,7 @@ SCORING_OUTPUT = ["ID", "Season", "ATeamID", "BTeamID", "Seed_A", "Seed_B", "avg
 
 def build_scoring_matchups(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Write the scoring table with every matchup feature column and return it."""
-    fs = FeatureSet(_inputs(spark, root))
+    fs = FeatureSet(_inputs(spark, root), shared_games=True)
     path = _out(spark, out_dir, "scoring_matchups")
     write_table(fs.scoring_matchups(FULL_SIDE_COLUMNS), path)
     return read_written(spark, path).select(*SCORING_OUTPUT)

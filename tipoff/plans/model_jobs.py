@@ -20,13 +20,16 @@ from tipoff.ml.models import FEATURES, LABEL, fit_preprocessing, kept_predictors
 from tipoff.ml.preprocess import CenterScale, MeanImputer, conference_interaction, near_zero_variance_stats
 from tipoff.ml.sampling import stratified_split, validation_split
 from tipoff.operators.games import temporal_split
-from tipoff.plans.inputs import FeatureSet, Inputs
+from tipoff.plans.inputs import FeatureSet, Inputs, input_stamp, written_once
 from tipoff.plans.jobs import FULL_SIDE_COLUMNS
 from tipoff.schemas import SHIPPED_PREDICTORS
 from tipoff.session import fresh_dir, path_exists, run_dir, shared_dir
 from tipoff.sources.sinks import read_written, write_table
+from tipoff.sources.tables import table_path
 
 KEY = ["game_id", "ATeamID"]
+# Tables the matchup features are built from.
+INPUT_TABLES = ["regular_games", "tourney_games", "ordinals", "seeds", "conferences", "team_ratings", "matchup_ids"]
 
 FOREST_PARAMS = {"mtry": 5, "min_n": 20, "trees": 200}
 BOOST_PARAMS = {"mtry": 10, "trees": 100, "min_n": 10, "tree_depth": 3, "learn_rate": 0.05,
@@ -40,23 +43,20 @@ def work_dir(spark: SparkSession, name: str) -> str:
 
 
 def _once(spark: SparkSession, root: str, name: str, build) -> DataFrame:
-    """Write ``build()`` for this input folder once per application; read it back."""
-    tag = hashlib.sha1(root.encode()).hexdigest()[:12]
-    path = f"{run_dir(spark)}/matchups/{tag}/{name}"
-    if not path_exists(spark, f"{path}/_SUCCESS"):
-        write_table(build(), path)
-    return read_written(spark, path)
+    """Write ``build()`` once per application and state of the input folder; read it back."""
+    stamp = "|".join(input_stamp(spark, table_path(root, t)) for t in INPUT_TABLES)
+    return written_once(spark, stamp, name, build)
 
 
 def materialised_matchups(spark: SparkSession, root: str, cutoff: int = 2015) -> DataFrame:
     """The full matchup feature table with its Train/Test split, written once and read back."""
     return _once(spark, root, f"labelled_{cutoff}", lambda: temporal_split(
-        FeatureSet(Inputs(spark, root)).matchup_features(FULL_SIDE_COLUMNS), cutoff))
+        FeatureSet(Inputs(spark, root), shared_games=True).matchup_features(FULL_SIDE_COLUMNS), cutoff))
 
 
 def materialised_scoring(spark: SparkSession, root: str) -> DataFrame:
     return _once(spark, root, "scoring",
-                 lambda: FeatureSet(Inputs(spark, root)).scoring_matchups(FULL_SIDE_COLUMNS))
+                 lambda: FeatureSet(Inputs(spark, root), shared_games=True).scoring_matchups(FULL_SIDE_COLUMNS))
 
 
 def _train(mf: DataFrame) -> DataFrame:

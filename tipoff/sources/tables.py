@@ -13,13 +13,18 @@ from pyspark.sql import functions as F
 from tipoff.schemas import DECLARED
 
 
+def table_path(root: str, name: str) -> str:
+    """Where table ``name`` lives under ``root``."""
+    return f"{root.rstrip('/')}/{name}.parquet"
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read table ``name`` stored as ``{root}/{name}.parquet`` with its declared schema.
 
     Columns present in the file but not declared are dropped; declared columns are
     cast to their declared types, so a file written with narrower integers still loads.
     """
-    df = spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
+    df = spark.read.parquet(table_path(root, name))
     schema = DECLARED.get(name)
     if schema is None:
         return df
