@@ -65,6 +65,8 @@ def _tile_topk(cols: list[str], key: list[str], ranges: list[float], k: int):
                               "value": pd.Series([], dtype="float64")})
         if q.empty or d.empty:
             return empty
+        # Donors in key order: a stable sort by distance then breaks ties by key.
+        d = d.iloc[np.lexsort([d[c].to_numpy() for c in reversed(key)])]
         qx = q[cols].to_numpy(dtype=float, na_value=np.nan)
         dx = d[cols].to_numpy(dtype=float, na_value=np.nan)
         qid = q[QID].to_numpy(dtype=np.int64)
@@ -84,6 +86,7 @@ def _tile_topk(cols: list[str], key: list[str], ranges: list[float], k: int):
             dmask = d_ok[di] & feat
             dkeys = dk[di]
             dids = did[di]
+            take = min(k, di.size)
             for s in range(0, qi.size, SLICE_ROWS):
                 rows = qi[s:s + SLICE_ROWS]
                 qv = qx[rows]
@@ -95,22 +98,21 @@ def _tile_topk(cols: list[str], key: list[str], ranges: list[float], k: int):
                     dist = np.where(n > 0, diff.sum(axis=2) / np.maximum(n, 1), np.inf)
                 same = np.all(qid[rows][:, None, :] == dids[None, :, :], axis=2)
                 dist = np.where(same, np.nan, dist)
-                for r in range(rows.size):
-                    cand = np.nonzero(~np.isnan(dist[r]))[0]
-                    if cand.size == 0:
-                        continue
-                    if cand.size > k:
-                        kth = np.partition(dist[r, cand], k - 1)[k - 1]
-                        cand = cand[dist[r, cand] <= kth]
-                    order_keys = [dkeys[cand, c] for c in reversed(range(len(key)))] + [dist[r, cand]]
-                    best = cand[np.lexsort(order_keys)[:k]]
-                    block = {c: np.repeat(qid[rows[r], i], best.size) for i, c in enumerate(QID)}
-                    block["predictor"] = np.repeat(name, best.size)
-                    block["dist"] = dist[r, best]
-                    for i, c in enumerate(key):
-                        block[f"d_{c}"] = dkeys[best, i]
-                    block["value"] = dval[best, j]
-                    out.append(pd.DataFrame(block))
+                # Stable: equal distances keep key order; NaN (the row itself) sorts last.
+                order = np.argsort(dist, axis=1, kind="stable")[:, :take]
+                best = np.take_along_axis(dist, order, axis=1)
+                ok = ~np.isnan(best)
+                if not ok.any():
+                    continue
+                r_idx = np.broadcast_to(np.arange(rows.size)[:, None], order.shape)[ok]
+                d_idx = order[ok]
+                block = {c: qid[rows[r_idx], i] for i, c in enumerate(QID)}
+                block["predictor"] = np.full(d_idx.size, name, dtype=object)
+                block["dist"] = best[ok]
+                for i, c in enumerate(key):
+                    block[f"d_{c}"] = dkeys[d_idx, i]
+                block["value"] = dval[d_idx, j]
+                out.append(pd.DataFrame(block))
         return pd.concat(out, ignore_index=True) if out else empty
 
     return run
