@@ -15,6 +15,7 @@ from tipoff.operators import matchups as mu
 from tipoff.operators import rankings as rank_ops
 from tipoff.operators import records as rec_ops
 from tipoff.operators import registry as reg_ops
+from tipoff.operators import seed_lines
 from tipoff.plans.inputs import FeatureSet, Inputs
 from tipoff.schemas import RANK_SYSTEMS
 from tipoff.session import fresh_dir
@@ -39,6 +40,12 @@ def parse_seeds(spark: SparkSession, root: str) -> DataFrame:
     return rank_ops.parse_seeds(_inputs(spark, root).seeds)
 
 
+def seed_line_history(spark: SparkSession, root: str) -> DataFrame:
+    """Each seed-line pair's tournament record over all seasons."""
+    inp = _inputs(spark, root)
+    return seed_lines.seed_line_history(inp.tourney_games, inp.seeds)
+
+
 def ranked_teams(spark: SparkSession, root: str) -> DataFrame:
     return rank_ops.ranked_teams(_inputs(spark, root).ordinals)
 
