@@ -15,6 +15,7 @@ from tipoff.operators import matchups as mu
 from tipoff.operators import rankings as rank_ops
 from tipoff.operators import records as rec_ops
 from tipoff.operators import registry as reg_ops
+from tipoff.operators import head_to_head as h2h
 from tipoff.operators import seed_lines
 from tipoff.plans.inputs import FeatureSet, Inputs
 from tipoff.schemas import RANK_SYSTEMS
@@ -46,6 +47,12 @@ def seed_line_history(spark: SparkSession, root: str) -> DataFrame:
     return seed_lines.seed_line_history(inp.tourney_games, inp.seeds)
 
 
+def head_to_head(spark: SparkSession, root: str) -> DataFrame:
+    """Each labelled tournament matchup with the two teams' regular-season meetings that season."""
+    inp = _inputs(spark, root)
+    return h2h.head_to_head(inp.tourney_games, inp.regular_games)
+
+
 def ranked_teams(spark: SparkSession, root: str) -> DataFrame:
     return rank_ops.ranked_teams(_inputs(spark, root).ordinals)
 
