@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from tipoff.ml import metrics
 from tipoff.ml.models import (
+    finish_preprocessing,
     fit_boosted,
     fit_preprocessing,
     kept_predictors,
@@ -132,8 +133,11 @@ def _persist(df: DataFrame) -> DataFrame:
 def prepare(train: DataFrame, rows: DataFrame, exp: Experiment, work_dir: str, tag: str,
             donor_fraction: float = 1.0):
     """Fit preprocessing on ``train`` and return (model, prepared train, prepared rows)."""
-    prep = fit_preprocessing(train, exp.predictors, f"{work_dir}/donors_{tag}", donor_fraction=donor_fraction)
-    tr = _staged(with_label(prep.transform(train), exp.mode), f"{work_dir}/prepared_{tag}/train")
+    imputed_path = f"{work_dir}/imputed_{tag}"
+    prep = fit_preprocessing(train, exp.predictors, f"{work_dir}/donors_{tag}", donor_fraction=donor_fraction,
+                             imputed_path=imputed_path)
+    imputed = train.sparkSession.read.parquet(imputed_path)
+    tr = _staged(with_label(finish_preprocessing(prep, imputed), exp.mode), f"{work_dir}/prepared_{tag}/train")
     ro = (_staged(with_label(prep.transform(rows), exp.mode), f"{work_dir}/prepared_{tag}/rows")
           if rows is not None else None)
     return prep, tr, ro
