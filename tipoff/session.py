@@ -11,8 +11,13 @@ from pyspark.sql import SparkSession
 log = logging.getLogger(__name__)
 
 # Settings every job benefits from. AQE re-plans joins from runtime sizes,
-# coalesces small shuffle partitions and splits skewed join partitions.
+# coalesces small shuffle partitions and splits skewed join partitions. The
+# streaming state (every game id seen, for de-duplication) lives in RocksDB,
+# off the JVM heap and checkpointed incrementally, so it can outgrow memory.
 RECOMMENDED_CONF = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
