@@ -150,14 +150,13 @@ def _fit(exp: Experiment, params: dict, train: DataFrame, n_features: int):
 
 
 def _validation_metrics(exp: Experiment, scored: DataFrame) -> dict:
+    """A candidate's validation metrics, all from one aggregation over its scored rows."""
     if exp.mode == "classification":
-        a = metrics.accuracy(scored).first()
-        k = metrics.kappa(scored).first()
-        return {"accuracy": a["accuracy"], "kappa": k["kappa"]}
-    r = metrics.rmse(scored).first()
-    q = metrics.rsq(scored).first()
-    c = metrics.ccc(scored).first()
-    return {"rmse": r["rmse"], "rsq": q["rsq"], "ccc": c["ccc"]}
+        row = scored.agg(metrics.accuracy_column().alias("accuracy"), metrics.kappa_column().alias("kappa")).first()
+        return {"accuracy": row["accuracy"], "kappa": row["kappa"]}
+    row = scored.agg(metrics.rmse_column().alias("rmse"), metrics.rsq_column().alias("rsq"),
+                     metrics.ccc_column().alias("ccc")).first()
+    return {"rmse": row["rmse"], "rsq": row["rsq"], "ccc": row["ccc"]}
 
 
 def tune_grid(spark: SparkSession, analysis: DataFrame, assessment: DataFrame, exp: Experiment,

@@ -8,48 +8,70 @@ computed per season and the seasons are then averaged with equal weight.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tipoff.functions.columns import clip, nan_to_null
 
 
-def accuracy(df: DataFrame, truth: str = "win", pred: str = "pred_class") -> DataFrame:
-    """Share of rows whose predicted class equals the true class, and the row count."""
-    return df.agg(F.avg((F.col(truth) == F.col(pred)).cast("double")).alias("accuracy"),
-                  F.count(F.lit(1)).alias("n"))
+def accuracy_column(truth: str = "win", pred: str = "pred_class") -> Column:
+    """Aggregate expression: share of rows whose predicted class equals the true class."""
+    return F.avg((F.col(truth) == F.col(pred)).cast("double"))
 
 
-def kappa(df: DataFrame, truth: str = "win", pred: str = "pred_class", classes=("win", "lose")) -> DataFrame:
-    """Cohen's kappa, ``(po - pe) / (1 - pe)``; null when ``pe`` is 1."""
+def kappa_column(truth: str = "win", pred: str = "pred_class", classes=("win", "lose")) -> Column:
+    """Aggregate expression: Cohen's kappa, ``(po - pe) / (1 - pe)``; null when ``pe`` is 1."""
     n = F.count(F.lit(1))
-    po = F.avg((F.col(truth) == F.col(pred)).cast("double"))
+    po = accuracy_column(truth, pred)
     pe = None
     for c in classes:
         term = (F.count_if(F.col(truth) == c) / n) * (F.count_if(F.col(pred) == c) / n)
         pe = term if pe is None else pe + term
-    return df.agg(po.alias("_po"), pe.alias("_pe")).select(
-        F.when(F.col("_pe") != 1, (F.col("_po") - F.col("_pe")) / (1 - F.col("_pe"))).alias("kappa"))
+    return F.when(pe != 1, (po - pe) / (1 - pe))
+
+
+def rmse_column(truth: str = "win_by", pred: str = "pred") -> Column:
+    """Aggregate expression: root mean squared error."""
+    err = F.col(truth) - F.col(pred)
+    return F.sqrt(F.avg(err * err))
+
+
+def rsq_column(truth: str = "win_by", pred: str = "pred") -> Column:
+    """Aggregate expression: squared Pearson correlation (not ``1 - SSE/SST``); null when a side is constant."""
+    r = nan_to_null(F.corr(F.col(truth).cast("double"), F.col(pred).cast("double")))
+    return r * r
+
+
+def ccc_column(truth: str = "win_by", pred: str = "pred") -> Column:
+    """Aggregate expression: Lin's concordance correlation with sample (n - 1) moments."""
+    x, y = F.col(truth).cast("double"), F.col(pred).cast("double")
+    return (2 * F.covar_samp(x, y)
+            / (F.var_samp(x) + F.var_samp(y) + (F.avg(x) - F.avg(y)) * (F.avg(x) - F.avg(y))))
+
+
+def accuracy(df: DataFrame, truth: str = "win", pred: str = "pred_class") -> DataFrame:
+    """Share of rows whose predicted class equals the true class, and the row count."""
+    return df.agg(accuracy_column(truth, pred).alias("accuracy"), F.count(F.lit(1)).alias("n"))
+
+
+def kappa(df: DataFrame, truth: str = "win", pred: str = "pred_class", classes=("win", "lose")) -> DataFrame:
+    """Cohen's kappa, ``(po - pe) / (1 - pe)``; null when ``pe`` is 1."""
+    return df.agg(kappa_column(truth, pred, classes).alias("kappa"))
 
 
 def rmse(df: DataFrame, truth: str = "win_by", pred: str = "pred") -> DataFrame:
     """Root mean squared error."""
-    err = F.col(truth) - F.col(pred)
-    return df.agg(F.sqrt(F.avg(err * err)).alias("rmse"))
+    return df.agg(rmse_column(truth, pred).alias("rmse"))
 
 
 def rsq(df: DataFrame, truth: str = "win_by", pred: str = "pred") -> DataFrame:
     """Squared Pearson correlation (not ``1 - SSE/SST``); null when either side is constant."""
-    r = nan_to_null(F.corr(F.col(truth).cast("double"), F.col(pred).cast("double")))
-    return df.agg((r * r).alias("rsq"))
+    return df.agg(rsq_column(truth, pred).alias("rsq"))
 
 
 def ccc(df: DataFrame, truth: str = "win_by", pred: str = "pred") -> DataFrame:
     """Lin's concordance correlation with sample (n - 1) moments."""
-    x, y = F.col(truth).cast("double"), F.col(pred).cast("double")
-    return df.agg(
-        (2 * F.covar_samp(x, y)
-         / (F.var_samp(x) + F.var_samp(y) + (F.avg(x) - F.avg(y)) * (F.avg(x) - F.avg(y)))).alias("ccc"))
+    return df.agg(ccc_column(truth, pred).alias("ccc"))
 
 
 def season_rmse(df: DataFrame, truth: str = "win_by", pred: str = "pred", season: str = "Season") -> DataFrame:

@@ -244,8 +244,10 @@ def season_standings(spark: SparkSession, root: str) -> DataFrame:
 def live_season_standings(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Stream the regular-season games and return the standings after the input is drained.
 
-    The checkpoint and table live under a folder named for the source, so a rerun
-    on the same source resumes instead of counting its games again.
+    With ``out_dir`` the checkpoint and table live under a folder named for the
+    source, so a rerun on the same source resumes from its checkpoint instead of
+    counting its games again; without it each call streams into a new folder of
+    this application.
     """
     import hashlib
 
