@@ -2,7 +2,7 @@
 
 Each job reads raw input with declared types, cleans it, writes the clean table
 (games and rankings partitioned by Season so later jobs prune whole seasons)
-with a full overwrite, and returns the table as written.
+into a new folder, and returns the table as written.
 """
 
 from __future__ import annotations
