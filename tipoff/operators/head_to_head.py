@@ -1,10 +1,10 @@
 """Regular-season meetings of the two teams in each tournament matchup.
 
 Two teams that already met in the season carry direct evidence about each
-other: how often each won and by how much. The game log is first cut to the
+other: how often each won and by how much. The raw games are first cut to the
 pairs that appear in tournament matchups (a semi join with the small matchup
-pair table) and only then aggregated, so the shuffle carries just the games
-between tournament teams, each already combined map-side.
+pair table, broadcast once measured small) and only then de-duplicated and
+aggregated, so the shuffles carry just the games between tournament teams.
 """
 
 from __future__ import annotations
@@ -23,11 +23,14 @@ def head_to_head(tourney_games: DataFrame, regular_games: DataFrame, dedupe: boo
     (null when they never met; the counts are 0 then).
     """
     pairs = labelled_matchups(tourney_games).select("game_id", "Season", "ATeamID", "BTeamID")
-    log = game_log(regular_games, dedupe).select("Season", "ATeamID", "BTeamID", "win",
-                                                 (F.col("AScore") - F.col("BScore")).alias("margin"))
-    wanted = pairs.select("Season", "ATeamID", "BTeamID").distinct()
-    met = (log.join(wanted, ["Season", "ATeamID", "BTeamID"], "left_semi")
-           .groupBy("Season", "ATeamID", "BTeamID")
+    # Both orientations of every pair are in ``pairs``, so this keeps every game between
+    # two tournament opponents whichever side won. Copies are exact, so filtering before
+    # the de-duplication leaves the same games and shuffles only the kept ones.
+    wanted = pairs.select("Season", F.col("ATeamID").alias("WTeamID"), F.col("BTeamID").alias("LTeamID")).distinct()
+    between = regular_games.join(wanted, ["Season", "WTeamID", "LTeamID"], "left_semi")
+    log = game_log(between, dedupe).select("Season", "ATeamID", "BTeamID", "win",
+                                           (F.col("AScore") - F.col("BScore")).alias("margin"))
+    met = (log.groupBy("Season", "ATeamID", "BTeamID")
            .agg(F.count(F.lit(1)).alias("h2h_games"), F.sum("win").alias("h2h_wins"),
                 F.avg("margin").cast("double").alias("h2h_avg_margin")))
     out = pairs.join(met, ["Season", "ATeamID", "BTeamID"], "left")
