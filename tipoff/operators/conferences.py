@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tipoff.operators.games import distinct_games
 
 
 def clean_conferences(conferences: DataFrame) -> DataFrame:
@@ -18,16 +17,18 @@ def clean_conferences(conferences: DataFrame) -> DataFrame:
             .agg(F.min(F.lower(F.trim(F.col("ConfAbbrev")))).alias("ConfAbbrev")))
 
 
-def conference_edges(games: DataFrame, conferences: DataFrame, dedupe: bool = True) -> DataFrame:
+def conference_edges(games: DataFrame, conferences: DataFrame) -> DataFrame:
     """Per season, one row per (winning conference, losing conference) pair that occurred.
 
     ``n`` is 0 within a conference and 1 across conferences: a flag, not a count.
-    Games with an unknown conference on either side are dropped. Each game side is
+    Games with an unknown conference on either side are dropped. Repeated copies
+    of a game cannot change a set of pairs, so the games are not de-duplicated
+    first: the only shuffle is the partially aggregated distinct. Each game side is
     looked up with an equi-join on (Season, TeamID); the membership table is
     per team-season, so adaptive execution broadcasts it once it is measured small.
     """
     conf = clean_conferences(conferences).filter(F.col("ConfAbbrev").isNotNull())
-    g = (distinct_games(games) if dedupe else games).select("Season", "WTeamID", "LTeamID")
+    g = games.select("Season", "WTeamID", "LTeamID")
     w = conf.select("Season", F.col("TeamID").alias("WTeamID"), F.col("ConfAbbrev").alias("WConf"))
     lc = conf.select("Season", F.col("TeamID").alias("LTeamID"), F.col("ConfAbbrev").alias("LConf"))
     pairs = (g.join(w, ["Season", "WTeamID"], "inner").join(lc, ["Season", "LTeamID"], "inner")

@@ -158,8 +158,7 @@ class FeatureSet:
 
     @cached_property
     def conference_edges(self) -> DataFrame:
-        games, dedupe = self._games
-        return conf_ops.conference_edges(games, self.inputs.conferences, dedupe)
+        return conf_ops.conference_edges(self._games[0], self.inputs.conferences)
 
     @cached_property
     def conference_records(self) -> DataFrame:
