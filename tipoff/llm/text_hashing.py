@@ -19,6 +19,8 @@ SLICE_BYTES = 1 << 20
 
 _WHITE = np.zeros(256, bool)
 _WHITE[[0x20, *range(0x09, 0x0E)]] = True
+_WHITE_OR_PUNCTUATION = _WHITE.copy()
+_WHITE_OR_PUNCTUATION[[*range(33, 48), *range(58, 65), *range(91, 97), *range(123, 127)]] = True
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 _random = np.random.default_rng(20_231)
@@ -48,12 +50,16 @@ def _powers(base: np.uint64, size: int) -> np.ndarray:
     return known
 
 
-def _run_hashes(values: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
-    """Polynomial hash of ``values[start:end]`` for each pair of bounds."""
-    size = len(values) + 1
+def _running(values: np.ndarray) -> np.ndarray:
+    """Running sum of the values as terms of one long polynomial."""
     total = np.zeros(len(values) + 1, np.uint64)
-    np.cumsum(values * _powers(_BASE, size)[: len(values)], out=total[1:])
-    return (total[end] - total[start]) * _powers(_INVERSE, size)[start]
+    np.cumsum(values * _powers(_BASE, len(values) + 1)[: len(values)], out=total[1:])
+    return total
+
+
+def _between(total: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """Hash of the values from ``start`` to ``end``, whatever stands before them."""
+    return (total[end] - total[start]) * _powers(_INVERSE, len(total))[start]
 
 
 @dataclass
@@ -70,11 +76,16 @@ class Words:
     end: np.ndarray
     first: np.ndarray
     text_start: np.ndarray
+    running: np.ndarray
 
     @property
     def counts(self) -> np.ndarray:
         return np.diff(self.first)
 
+    def beginnings(self, size: int) -> np.ndarray:
+        """Hash of each word's first ``size`` bytes (the whole word's, if it is shorter)."""
+        return mix(_between(self.running, self.start, np.minimum(self.end, self.start + size)))
+
 
 def _text_buffers(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Bytes and offsets of a string array; nulls are empty."""
@@ -97,42 +108,50 @@ def slices(batch: pa.RecordBatch, column: str, most: int = SLICE_BYTES) -> Itera
         at = to
 
 
-def words(texts: pa.Array) -> Words:
-    """Find and hash the words of ``texts``."""
+def words(texts: pa.Array, punctuation: bool = True) -> Words:
+    """Find and hash the words of ``texts``; without ``punctuation``, ASCII punctuation parts words like white space."""
     data, offsets = _text_buffers(texts)
     if not len(data):
         none = np.zeros(0, np.int64)
-        return Words(none.astype(np.uint64), none, none, np.zeros(len(texts) + 1, np.int64), offsets[:-1])
-    inside = ~_WHITE[data]
+        return Words(none.astype(np.uint64), none, none, np.zeros(len(texts) + 1, np.int64), offsets[:-1],
+                     np.zeros(1, np.uint64))
+    inside = ~(_WHITE if punctuation else _WHITE_OR_PUNCTUATION)[data]
     edge = np.zeros(len(data) + 1, bool)
     edge[offsets] = True
     begins, ends = inside.copy(), inside.copy()
     begins[1:] &= ~inside[:-1] | edge[1:-1]
     ends[:-1] &= ~inside[1:] | edge[1:-1]
     start, end = np.flatnonzero(begins), np.flatnonzero(ends) + 1
-    hashes = mix(_run_hashes(_BYTE_VALUES[data], start, end))
-    return Words(hashes, start, end, np.searchsorted(start, offsets), offsets[:-1])
-
+    running = _running(_BYTE_VALUES[data])
+    hashes = mix(_between(running, start, end))
+    return Words(hashes, start, end, np.searchsorted(start, offsets), offsets[:-1], running)
 
-def shingles(w: Words) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of every run of five words, and each text's first shingle (with the end at last).
 
-    A text of one to four words has its whole word sequence as its only shingle.
-    """
+def runs_of_five(w: Words) -> tuple[np.ndarray, np.ndarray]:
+    """For each word, the hash of it and the next four in its text, and whether there are four."""
     n = len(w.hash)
     last = np.repeat(w.first[1:], w.counts)
     at = np.arange(n)
     total = np.zeros(n, np.uint64)
     for k, place in enumerate(_PLACES):
         total[: n - k] += np.where(at[: n - k] + k < last[: n - k], w.hash[k:] * place, np.uint64(0))
-    own = (at + SHINGLE_WORDS <= last) | (at == np.repeat(w.first[:-1], w.counts))
+    return mix(total), at + SHINGLE_WORDS <= last
+
+
+def shingles(w: Words) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of every run of five words, and each text's first shingle (with the end at last).
+
+    A text of one to four words has its whole word sequence as its only shingle.
+    """
+    hashes, whole = runs_of_five(w)
+    own = whole | (np.arange(len(hashes)) == np.repeat(w.first[:-1], w.counts))
     before = np.concatenate([[0], np.cumsum(own)])
-    return mix(total[own]), before[w.first]
+    return hashes[own], before[w.first]
 
 
 def sequence_keys(w: Words) -> list[bytes]:
     """A 128-bit hash of each text's whole word sequence."""
-    halves = [_run_hashes(v, w.first[:-1], w.first[1:]) for v in (w.hash, mix(w.hash ^ _BASE))]
+    halves = [_between(_running(v), w.first[:-1], w.first[1:]) for v in (w.hash, mix(w.hash ^ _BASE))]
     return [x.tobytes() for x in np.stack(halves, 1)]
 
 
