@@ -23,9 +23,11 @@ from tipoff.llm.text_hashing import distinct, mix, sequence_keys, shingles, slic
 # With 16 groups of 3 hashes in each collection, two documents of similarity 0.75
 # meet in at least one of the 256 tables with probability 0.9997.
 TABLES, ROWS = 16, 3
-# Candidates also need similar sketches: one bit of each of the 96 hashes. At similarity 0.75
-# 12 bits differ on average, with a deviation of 3.2; 31 and more has a chance of about 1e-7.
-MOST_BITS_APART = 30
+# Candidates are compared by parity sketches first: every shingle flips one of 512 bits. A shingle that
+# only one document has changes one bit at most, so sketches never differ in more bits than the sets do in
+# shingles, and a pair whose sketches differ too much cannot be similar enough.
+SKETCH_BITS = 9
+SKETCH = [f"sketch_{i}" for i in range(2**SKETCH_BITS // 64)]
 
 _multipliers = np.random.default_rng(7).integers(1, 2**63, 2 * TABLES * ROWS, dtype=np.uint64) | np.uint64(1)
 
@@ -37,7 +39,12 @@ def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             hashes, first = shingles(w)
             some = np.diff(first) > 0
             sizes = np.zeros(len(part), np.int64)
-            sizes[some] = [len(distinct(hashes[a:b])) for a, b in zip(first[:-1][some], first[1:][some])]
+            sketches = np.zeros((len(part), 2**SKETCH_BITS), np.uint8)
+            for i in np.flatnonzero(some):
+                own = distinct(hashes[first[i] : first[i + 1]])
+                sizes[i] = len(own)
+                flips = np.bincount((own >> np.uint64(64 - SKETCH_BITS)).astype(np.int64), minlength=2**SKETCH_BITS)
+                sketches[i] = flips & 1
             lows = np.empty((int(some.sum()), len(_multipliers)), np.uint64)
             for i, m in enumerate(_multipliers if some.any() else []):
                 lows[:, i] = np.minimum.reduceat(hashes * m, first[:-1][some])
@@ -45,23 +52,16 @@ def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for r in range(ROWS):
                 groups = mix(groups + lows[:, r::ROWS])
             groups += np.arange(2 * TABLES, dtype=np.uint64)
-            bits = np.packbits((mix(lows) >> np.uint64(63)).astype(np.uint8), axis=1)
-            bits = np.pad(bits, ((0, 0), (0, 16 - bits.shape[1])))
-            at = np.cumsum(some) - 1
-
-            def spread(values: np.ndarray, at: np.ndarray = at, some: np.ndarray = some) -> pa.Array:
-                """One entry per text, null for texts without words."""
-                return pa.array(values).take(pa.array(np.where(some, at, 0), mask=~some))
-
+            sketches = np.ascontiguousarray(np.packbits(sketches, axis=1)).view(np.int64)
             keys = pa.FixedSizeListArray.from_arrays(pa.array(groups.view(np.int64).ravel()), 2 * TABLES)
-            sketch = np.ascontiguousarray(bits).view(np.int64)
+            at = np.cumsum(some) - 1
             yield pa.RecordBatch.from_arrays([
                 part.column("doc_id"),
                 pa.array([k if x else None for k, x in zip(sequence_keys(w), some)], pa.binary()),
                 pa.array(sizes),
                 keys.cast(pa.list_(pa.int64())).take(pa.array(np.where(some, at, 0), mask=~some)),
-                spread(sketch[:, 0]), spread(sketch[:, 1]),
-            ], ["doc_id", "content", "n_shingles", "groups", "bits_0", "bits_1"])
+                *(pa.array(column) for column in sketches.T.copy()),
+            ], ["doc_id", "content", "n_shingles", "groups", *SKETCH])
 
 
 def _shingle_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -87,7 +87,7 @@ def _confirmed(percent: int):
 
 
 def _tables_of(signed: DataFrame) -> DataFrame:
-    """Rows ``(key, content, bits_0, bits_1)`` of the hash tables, without entries that cannot meet another.
+    """Rows ``(key, content)`` of the hash tables, with size and sketch, without entries that cannot meet another.
 
     A document can only meet another in table (i, j) if both its group i and its group j
     occur in other documents. Groups that occur once are dropped first, so only
@@ -98,15 +98,18 @@ def _tables_of(signed: DataFrame) -> DataFrame:
     left = groups.join(shared, "group").groupBy("content").agg(F.collect_list("group").alias("shared"))
     both = (signed.join(left, "content").withColumn("first", F.slice("groups", 1, TABLES))
             .withColumn("second", F.slice("groups", TABLES + 1, TABLES))
-            .select("content", "bits_0", "bits_1", F.array_intersect("second", "shared").alias("second"),
+            .select("content", F.array_intersect("second", "shared").alias("second"),
                     F.explode(F.array_intersect("first", "shared")).alias("group_a")))
-    return (both.select("content", "bits_0", "bits_1", "group_a", F.explode("second").alias("group_b"))
-            .select(F.xxhash64("group_a", "group_b").alias("key"), "content", "bits_0", "bits_1"))
+    keys = (both.select("content", "group_a", F.explode("second").alias("group_b"))
+            .select(F.xxhash64("group_a", "group_b").alias("key"), "content"))
+    met = keys.groupBy("key").agg(F.count("*").alias("n")).filter("n > 1").select("key")
+    return keys.join(met, "key").join(signed.select("content", "n_shingles", *SKETCH), "content")
 
 
-def _near(a: str, b: str) -> F.Column:
-    apart = [F.bit_count(F.col(f"{a}.bits_{i}").bitwiseXOR(F.col(f"{b}.bits_{i}"))) for i in (0, 1)]
-    return apart[0] + apart[1] <= MOST_BITS_APART
+def _near(percent: int) -> F.Column:
+    """Whether the sketches of rows ``x`` and ``y`` leave room for a similarity of ``percent``."""
+    apart = sum(F.bit_count(F.col(f"x.{c}").bitwiseXOR(F.col(f"y.{c}"))) for c in SKETCH)
+    return apart * (100 + percent) <= (F.col("x.n_shingles") + F.col("y.n_shingles")) * (100 - percent)
 
 
 def _pairs(joined: DataFrame) -> DataFrame:
@@ -137,10 +140,10 @@ def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
     is never a component's name while the component has another.
     """
     signed = kept(docs.select("doc_id", "text").mapInArrow(
-        _signatures, "doc_id long, content binary, n_shingles long, groups array<long>, bits_0 long, bits_1 long"),
-        "signatures")
+        _signatures, "doc_id long, content binary, n_shingles long, groups array<long>, "
+        + ", ".join(f"{c} long" for c in SKETCH)), "signatures")
     contents = signed.filter("n_shingles > 0").groupBy("content").agg(
-        F.first("groups").alias("groups"), F.first("bits_0").alias("bits_0"), F.first("bits_1").alias("bits_1"))
+        *(F.first(c).alias(c) for c in ("groups", "n_shingles", *SKETCH)))
     tables = kept(_tables_of(contents), "tables")
 
     members = signed.join(tables.select("content").distinct(), "content")
@@ -149,11 +152,11 @@ def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
     sets = kept(texts.select("content", "text").mapInArrow(_shingle_sets, "content binary, shingles binary"), "sets")
 
     # Four orders of preference over the tables, so that a member whose link to one leader fails meets others.
-    leader = F.min_by(F.struct("content", "bits_0", "bits_1"), F.xxhash64("content", F.pmod("key", F.lit(4))))
-    leaders = tables.groupBy("key").agg(leader.alias("leader"), F.count("*").alias("n")).filter("n > 1")
+    leader = F.min_by(F.struct("content", "n_shingles", *SKETCH), F.xxhash64("content", F.pmod("key", F.lit(4))))
+    leaders = tables.groupBy("key").agg(leader.alias("leader"))
     to_leader = tables.alias("x").join(leaders.select("key", "leader.*").alias("y"),
                                        (F.col("x.key") == F.col("y.key")) & (F.col("x.content") != F.col("y.content"))
-                                       & _near("x", "y"))
+                                       & _near(percent))
     links = kept(_links(_pairs(to_leader), sets, percent), "links")
     roots = components(links)
 
@@ -163,7 +166,7 @@ def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
                                        F.mode("root").alias("most")).filter("low <> high").select("key", "most"))
     rooted = kept(rooted.join(mixed, "key"), "mixed")
     across = rooted.filter("root <> most").alias("x").join(
-        rooted.alias("y"), (F.col("x.key") == F.col("y.key")) & (F.col("x.root") != F.col("y.root")) & _near("x", "y"))
+        rooted.alias("y"), (F.col("x.key") == F.col("y.key")) & (F.col("x.root") != F.col("y.root")) & _near(percent))
     more = kept(_links(_pairs(across), sets, percent), "links")
     if not more.isEmpty():
         roots = components(links.union(more))
