@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tipoff.llm.components import components
+from tipoff.llm.grouping import linked_groups
 from tipoff.llm.storage import kept, table
 from tipoff.llm.text_hashing import distinct, mix, sequence_keys, shingles, slices, words
 
@@ -112,11 +112,6 @@ def _near(percent: int) -> F.Column:
     return apart * (100 + percent) <= (F.col("x.n_shingles") + F.col("y.n_shingles")) * (100 - percent)
 
 
-def _pairs(joined: DataFrame) -> DataFrame:
-    return joined.select(F.least("x.content", "y.content").alias("a"),
-                         F.greatest("x.content", "y.content").alias("b")).distinct()
-
-
 def _links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs whose full shingle sets are similar enough."""
     joined = (pairs.join(sets.toDF("a", "set_a"), "a").join(sets.toDF("b", "set_b"), "b"))
@@ -131,9 +126,6 @@ def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
     links, its own included) and ``kept`` (whether that is the document itself).
 
     Documents with the same words are one node of the graph, however many copies there are.
-    Each hash table bucket first links its members to one of them. Then only members
-    that are still in another component than most of the bucket are compared with the
-    rest, so a large group of near copies costs few comparisons and loses no link.
 
     A text of one to four words is one shingle. Null, empty and blank texts have no
     shingles and stay alone. Rows repeated under one ``doc_id`` have one result each; a null ``doc_id``
@@ -151,25 +143,7 @@ def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
     texts = docs.select("doc_id", "text").join(members, "doc_id")
     sets = kept(texts.select("content", "text").mapInArrow(_shingle_sets, "content binary, shingles binary"), "sets")
 
-    # Four orders of preference over the tables, so that a member whose link to one leader fails meets others.
-    leader = F.min_by(F.struct("content", "n_shingles", *SKETCH), F.xxhash64("content", F.pmod("key", F.lit(4))))
-    leaders = tables.groupBy("key").agg(leader.alias("leader"))
-    to_leader = tables.alias("x").join(leaders.select("key", "leader.*").alias("y"),
-                                       (F.col("x.key") == F.col("y.key")) & (F.col("x.content") != F.col("y.content"))
-                                       & _near(percent))
-    links = kept(_links(_pairs(to_leader), sets, percent), "links")
-    roots = components(links)
-
-    rooted = (tables.join(roots.toDF("content", "root"), "content", "left")
-              .withColumn("root", F.coalesce("root", "content")))
-    mixed = (rooted.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high"),
-                                       F.mode("root").alias("most")).filter("low <> high").select("key", "most"))
-    rooted = kept(rooted.join(mixed, "key"), "mixed")
-    across = rooted.filter("root <> most").alias("x").join(
-        rooted.alias("y"), (F.col("x.key") == F.col("y.key")) & (F.col("x.root") != F.col("y.root")) & _near(percent))
-    more = kept(_links(_pairs(across), sets, percent), "links")
-    if not more.isEmpty():
-        roots = components(links.union(more))
+    roots = linked_groups(tables, lambda pairs: _links(pairs, sets, percent), _near(percent))
 
     named = signed.join(roots.toDF("content", "root"), "content", "left").withColumn(
         "root", F.coalesce("root", "content"))
