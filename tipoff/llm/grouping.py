@@ -26,9 +26,9 @@ def linked_groups(tables: DataFrame, confirm: Callable[[DataFrame], DataFrame],
     most of their bucket are compared with the rest. So a large group of near copies costs few comparisons, and
     every pair that shares a key and is not joined yet is compared.
     """
-    # Four orders of preference over the tables, so that a member whose link to one leader fails meets others.
+    # Sixteen orders of preference over the tables, so that a member whose link to one leader fails meets others.
     others = [c for c in tables.columns if c != "key"]
-    leader = F.min_by(F.struct(*others), F.xxhash64("content", F.pmod("key", F.lit(4))))
+    leader = F.min_by(F.struct(*others), F.xxhash64("content", F.pmod("key", F.lit(16))))
     leaders = tables.groupBy("key").agg(leader.alias("leader")).select("key", "leader.*")
     same_key = F.col("x.key") == F.col("y.key")
     to_leader = tables.alias("x").join(leaders.alias("y"),

@@ -23,10 +23,10 @@ from tipoff.llm.text_hashing import distinct, mix, sequence_keys, shingles, slic
 # With 16 groups of 3 hashes in each collection, two documents of similarity 0.75
 # meet in at least one of the 256 tables with probability 0.9997.
 TABLES, ROWS = 16, 3
-# Candidates are compared by parity sketches first: every shingle flips one of 512 bits. A shingle that
+# Candidates are compared by parity sketches first: every shingle flips one of 1024 bits. A shingle that
 # only one document has changes one bit at most, so sketches never differ in more bits than the sets do in
 # shingles, and a pair whose sketches differ too much cannot be similar enough.
-SKETCH_BITS = 9
+SKETCH_BITS = 10
 SKETCH = [f"sketch_{i}" for i in range(2**SKETCH_BITS // 64)]
 
 _multipliers = np.random.default_rng(7).integers(1, 2**63, 2 * TABLES * ROWS, dtype=np.uint64) | np.uint64(1)
