@@ -133,7 +133,7 @@ def runs_of_five(w: Words) -> tuple[np.ndarray, np.ndarray]:
     last = np.repeat(w.first[1:], w.counts)
     at = np.arange(n)
     total = np.zeros(n, np.uint64)
-    for k, place in enumerate(_PLACES):
+    for k, place in enumerate(_PLACES[:n]):
         total[: n - k] += np.where(at[: n - k] + k < last[: n - k], w.hash[k:] * place, np.uint64(0))
     return mix(total), at + SHINGLE_WORDS <= last
 
