@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tipoff.functions.columns import clip, nan_to_null
+from tipoff.functions.columns import clip
 
 
 def accuracy_column(truth: str = "win", pred: str = "pred_class") -> Column:
@@ -25,9 +25,9 @@ def kappa_column(truth: str = "win", pred: str = "pred_class", classes=("win", "
     po = accuracy_column(truth, pred)
     pe = None
     for c in classes:
-        term = (F.count_if(F.col(truth) == c) / n) * (F.count_if(F.col(pred) == c) / n)
+        term = F.try_divide(F.count_if(F.col(truth) == c), n) * F.try_divide(F.count_if(F.col(pred) == c), n)
         pe = term if pe is None else pe + term
-    return F.when(pe != 1, (po - pe) / (1 - pe))
+    return F.try_divide(po - pe, 1 - pe)
 
 
 def rmse_column(truth: str = "win_by", pred: str = "pred") -> Column:
@@ -38,15 +38,16 @@ def rmse_column(truth: str = "win_by", pred: str = "pred") -> Column:
 
 def rsq_column(truth: str = "win_by", pred: str = "pred") -> Column:
     """Aggregate expression: squared Pearson correlation (not ``1 - SSE/SST``); null when a side is constant."""
-    r = nan_to_null(F.corr(F.col(truth).cast("double"), F.col(pred).cast("double")))
-    return r * r
+    x, y = F.col(truth).cast("double"), F.col(pred).cast("double")
+    shared = F.covar_pop(x, y)
+    return F.try_divide(shared * shared, F.var_pop(x) * F.var_pop(y))
 
 
 def ccc_column(truth: str = "win_by", pred: str = "pred") -> Column:
-    """Aggregate expression: Lin's concordance correlation with sample (n - 1) moments."""
+    """Aggregate expression: Lin's concordance correlation with sample (n - 1) moments; null if both sides are one constant."""
     x, y = F.col(truth).cast("double"), F.col(pred).cast("double")
-    return (2 * F.covar_samp(x, y)
-            / (F.var_samp(x) + F.var_samp(y) + (F.avg(x) - F.avg(y)) * (F.avg(x) - F.avg(y))))
+    return F.try_divide(2 * F.covar_samp(x, y),
+                        (F.var_samp(x) + F.var_samp(y) + (F.avg(x) - F.avg(y)) * (F.avg(x) - F.avg(y))))
 
 
 def accuracy(df: DataFrame, truth: str = "win", pred: str = "pred_class") -> DataFrame:

@@ -36,13 +36,13 @@ def clean_observations(ordinals: DataFrame) -> DataFrame:
     """One averaged rank per (Season, RankingDayNum, SystemName, TeamID).
 
     System names are trimmed and upper-cased. Exact copies count once, so the
-    rank is the mean of a key's distinct ranks. The distinct aggregate removes
-    copies map-side before the shuffle, so a heavily repeated key stays cheap.
+    rank is the mean of a key's distinct ranks. Rows are dealt out by team-season once;
+    this and every later step by team-season then needs no further shuffle.
     """
     obs = ordinals.select(
         "Season", "RankingDayNum", F.upper(F.trim(F.col("SystemName"))).alias("SystemName"),
         "TeamID", "OrdinalRank",
-    )
+    ).repartition("Season", "TeamID")
     return obs.groupBy(*OBS_KEY).agg(F.expr("avg(DISTINCT OrdinalRank)").alias("OrdinalRank"))
 
 

@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tipoff.functions.columns import snake_case
 from tipoff.schemas import RATING_FEATURES_RAW
 
 # Raw header -> model name, for the columns renamed on load.
@@ -18,14 +17,6 @@ RENAMED = {
 }
 
 
-def snake_case(name: str) -> str:
-    """Convert a header to snake_case: ``TeamID`` -> ``team_id``, ``Last 3 (Off)`` -> ``last_3_off``."""
-    s = re.sub(r"([a-z0-9])([A-Z])", r"\1_\2", name.strip())
-    s = re.sub(r"([A-Z]+)([A-Z][a-z])", r"\1_\2", s)
-    s = re.sub(r"[^0-9a-zA-Z]+", "_", s).strip("_").lower()
-    return s or "x"
-
-
 def clean_names(df: DataFrame) -> DataFrame:
     """Rename every column to unique snake_case (a repeated name gets ``_2``, ``_3``...)."""
     seen: dict[str, int] = {}

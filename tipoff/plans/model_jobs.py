@@ -177,24 +177,32 @@ def feature_importance(spark: SparkSession, root: str, params: dict | None = Non
 
 # --- experiments --------------------------------------------------------------
 
-def registry_path(spark: SparkSession, root: str, runs: DataFrame) -> str:
-    """The append-only registry of this application, seeded from the input ``runs`` table on first use."""
+def registry_path(spark: SparkSession, root: str, runs: DataFrame, registry: str | None = None) -> str:
+    """The append-only registry: ``registry`` if named, which lasts over applications, else one of this application.
+
+    A registry that does not exist yet begins with the input ``runs`` table. Its first write must have
+    finished; one without Spark's success mark raises an error instead of passing for complete.
+    """
     tag = hashlib.sha1(root.encode()).hexdigest()[:12]
-    path = f"{run_dir(spark)}/registry/{tag}"
+    path = registry or f"{run_dir(spark)}/registry/{tag}"
     if not path_exists(spark, path):
         runs.write.mode("errorifexists").parquet(path)
+    elif not path_exists(spark, f"{path}/_SUCCESS"):
+        raise ValueError(f"the registry at {path} was never completely written")
     return path
 
 
-def evaluate_experiment(spark: SparkSession, root: str, exp: ex.Experiment | None = None) -> DataFrame:
+def evaluate_experiment(spark: SparkSession, root: str, exp: ex.Experiment | None = None,
+                        registry: str | None = None) -> DataFrame:
     """Run one experiment on the training seasons, predict the test seasons and record the score.
 
     Returns the registry rows of this configuration: the new one, or the earlier
-    ones when the configuration was already run (then nothing is refitted).
+    ones when the configuration was already run (then nothing is refitted). ``registry`` names
+    a registry table that outlives this application.
     """
     exp = exp or ex.Experiment(grid_size=10, notes="backtest: forest on shipped predictors")
     runs = Inputs(spark, root).runs
-    reg = registry_path(spark, root, runs)
+    reg = registry_path(spark, root, runs, registry)
     mf = materialised_matchups(spark, root)
     cfg = exp.registry_row(spark, None, "").select("type_of_model", "mode", "regression_formula",
                                                    "grid_size", "notes")

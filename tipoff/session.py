@@ -58,6 +58,8 @@ def shared_dir(spark: SparkSession) -> str:
         if sc.getCheckpointDir() is None:
             sc.setCheckpointDir(configured)
         return configured.rstrip("/")
+    if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     folder = tempfile.mkdtemp(prefix="tipoff-")
     log.warning("spark.checkpoint.dir is unset; using local folder %s", folder)
     spark.conf.set("spark.checkpoint.dir", folder)

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tipoff.functions.columns import snake_case
 from tipoff.schemas import DECLARED
 
 
@@ -23,16 +24,19 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
     Columns present in the file but not declared are dropped; declared columns are
     cast to their declared types, so a file written with narrower integers still loads.
+    A header in another style is matched by its snake-case form (``TeamID`` for ``team_id``).
+    A declared column that the file lacks raises an error.
     """
     df = spark.read.parquet(table_path(root, name))
     schema = DECLARED.get(name)
     if schema is None:
         return df
-    present = set(df.columns)
-    return df.select([
-        (F.col(f.name).cast(f.dataType) if f.name in present else F.lit(None).cast(f.dataType)).alias(f.name)
-        for f in schema.fields
-    ])
+    present = {snake_case(c): c for c in reversed(df.columns)} | {c: c for c in df.columns}
+    found = {f.name: present.get(f.name, present.get(snake_case(f.name))) for f in schema.fields}
+    missing = [name for name, column in found.items() if column is None]
+    if missing:
+        raise ValueError(f"{table_path(root, name)} has no column {', '.join(missing)}")
+    return df.select([F.col(f"`{found[f.name]}`").cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
 def csv_scan(spark: SparkSession, path: str, schema) -> DataFrame:

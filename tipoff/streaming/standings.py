@@ -5,14 +5,16 @@ Games arrive as files in a folder. The stream de-duplicates games by
 partitions, so a repeated game is never counted twice even across restarts),
 mirrors each game into its two teams and keeps a running aggregate per
 (Season, TeamID). Each micro-batch publishes the full current state (complete
-output) as its own folder ``batch_id=N`` of the standings table, written once:
-a batch replayed after a failure finds its folder committed and skips it, so
-no file is ever rewritten or deleted. Readers take the newest committed batch.
+output) as its own folder ``batch_id=N-...`` of the standings table. A batch replayed
+after a failure writes another folder with the same state, so no file is ever
+rewritten or deleted. Readers take the newest committed batch.
 Late games count like any other: no watermark drops them.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -73,9 +75,9 @@ def run_standings_stream(spark: SparkSession, source_dir: str, table_path: str,
     standings = standings_from_games(distinct)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        folder = f"{table_path.rstrip('/')}/batch_id={batch_id}"
-        if not path_exists(spark, f"{folder}/_SUCCESS"):
-            batch.select(*STANDINGS_COLUMNS).write.mode("append").parquet(folder)
+        # Every attempt has a folder of its own: what a stopped one left behind is never read or added to.
+        folder = f"{table_path.rstrip('/')}/batch_id={batch_id}-{uuid.uuid4().hex[:8]}"
+        batch.select(*STANDINGS_COLUMNS).write.mode("errorifexists").parquet(folder)
 
     query = (standings.writeStream.outputMode("complete")
              .option("checkpointLocation", checkpoint_dir)
@@ -91,11 +93,11 @@ def latest_standings(spark: SparkSession, table_path: str) -> DataFrame:
     jvm = spark.sparkContext._jvm
     root = jvm.org.apache.hadoop.fs.Path(table_path)
     fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    batches = []
+    batches: list[tuple[int, str]] = []
     for st in fs.listStatus(root):
         name = st.getPath().getName()
         if name.startswith("batch_id=") and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
-            batches.append(int(name.split("=", 1)[1]))
+            batches.append((int(name.split("=", 1)[1].split("-")[0]), name))
     if not batches:
         raise FileNotFoundError(f"no committed standings batch under {table_path}")
-    return read_written(spark, f"{table_path.rstrip('/')}/batch_id={max(batches)}").select(*STANDINGS_COLUMNS)
+    return read_written(spark, f"{table_path.rstrip('/')}/{max(batches)[1]}").select(*STANDINGS_COLUMNS)
