@@ -20,8 +20,10 @@ def test_constant_predictions_give_null_instead_of_an_error(spark):
 def test_raw_headers_are_matched_and_missing_columns_raise(spark, tmp_path):
     spark.createDataFrame([(1, 2003, "X01")], "team_id int, season int, SEED string").write.parquet(
         f"{tmp_path}/seeds.parquet")
+    assert read_table(spark, str(tmp_path), "seeds").first().asDict() == {"Season": 2003, "Seed": "X01", "TeamID": 1}
+    spark.createDataFrame([(1, 2003)], "TeamID int, Season int").write.parquet(f"{tmp_path}/short/seeds.parquet")
     with pytest.raises(ValueError, match="no column"):
-        read_table(spark, str(tmp_path), "seeds")
+        read_table(spark, f"{tmp_path}/short", "seeds")
 
 
 def test_registry_outlives_the_application(spark, tmp_path):
