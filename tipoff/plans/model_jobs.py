@@ -24,7 +24,6 @@ from tipoff.plans.inputs import FeatureSet, Inputs, input_stamp, written_once
 from tipoff.plans.jobs import FULL_SIDE_COLUMNS
 from tipoff.schemas import SHIPPED_PREDICTORS
 from tipoff.session import fresh_dir, path_exists, run_dir, shared_dir
-from tipoff.sources.sinks import read_written, write_table
 from tipoff.sources.tables import table_path
 
 KEY = ["game_id", "ATeamID"]

@@ -19,7 +19,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tipoff.schemas import GAMES
-from tipoff.session import path_exists
 from tipoff.sources.sinks import read_written
 
 STANDINGS_COLUMNS = ["Season", "TeamID", "games", "wins", "losses", "points_for", "points_against"]
