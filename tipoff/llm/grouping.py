@@ -11,6 +11,16 @@ from tipoff.llm.components import components
 from tipoff.llm.storage import kept
 
 
+def near_by_sketch(columns: list[str], percent: int) -> Column:
+    """Whether the sets of rows ``x`` and ``y`` can have a Jaccard similarity of ``percent``, by their parity sketches.
+
+    Every element of a set flips one bit of its sketch, kept in ``columns`` of 64 bits. So sketches never differ in more
+    bits than the sets do in elements, and no pair that is similar enough is ruled out. ``size`` is the size of a set.
+    """
+    apart = sum(F.bit_count(F.col(f"x.{c}").bitwiseXOR(F.col(f"y.{c}"))) for c in columns)
+    return apart * (100 + percent) <= (F.col("x.size") + F.col("y.size")) * (100 - percent)
+
+
 def _pairs(joined: DataFrame) -> DataFrame:
     return joined.select(F.least("x.content", "y.content").alias("a"),
                          F.greatest("x.content", "y.content").alias("b")).distinct()

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tipoff.llm.grouping import linked_groups
+from tipoff.llm.grouping import linked_groups, near_by_sketch
 from tipoff.llm.storage import kept, table
 from tipoff.llm.text_hashing import distinct, mix, sequence_keys, shingles, slices, words
 
@@ -103,13 +103,7 @@ def _tables_of(signed: DataFrame) -> DataFrame:
     keys = (both.select("content", "group_a", F.explode("second").alias("group_b"))
             .select(F.xxhash64("group_a", "group_b").alias("key"), "content"))
     met = keys.groupBy("key").agg(F.count("*").alias("n")).filter("n > 1").select("key")
-    return keys.join(met, "key").join(signed.select("content", "n_shingles", *SKETCH), "content")
-
-
-def _near(percent: int) -> F.Column:
-    """Whether the sketches of rows ``x`` and ``y`` leave room for a similarity of ``percent``."""
-    apart = sum(F.bit_count(F.col(f"x.{c}").bitwiseXOR(F.col(f"y.{c}"))) for c in SKETCH)
-    return apart * (100 + percent) <= (F.col("x.n_shingles") + F.col("y.n_shingles")) * (100 - percent)
+    return keys.join(met, "key").join(signed.select("content", F.col("n_shingles").alias("size"), *SKETCH), "content")
 
 
 def _links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -143,7 +137,7 @@ def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
     texts = docs.select("doc_id", "text").join(members, "doc_id")
     sets = kept(texts.select("content", "text").mapInArrow(_shingle_sets, "content binary, shingles binary"), "sets")
 
-    roots = linked_groups(tables, lambda pairs: _links(pairs, sets, percent), _near(percent))
+    roots = linked_groups(tables, lambda pairs: _links(pairs, sets, percent), near_by_sketch(SKETCH, percent))
 
     named = signed.join(roots.toDF("content", "root"), "content", "left").withColumn(
         "root", F.coalesce("root", "content"))
