@@ -11,6 +11,10 @@ from tipoff.llm.components import components
 from tipoff.llm.storage import kept
 
 
+# Members of a bucket's largest component that each member outside it meets before all others.
+LEADERS = 16
+
+
 def near_by_sketch(columns: list[str], percent: int) -> Column:
     """Whether the sets of rows ``x`` and ``y`` can have a Jaccard similarity of ``percent``, by their parity sketches.
 
@@ -32,9 +36,10 @@ def linked_groups(tables: DataFrame, confirm: Callable[[DataFrame], DataFrame],
     ``tables`` has ``key``, ``content`` and columns that ``near``, a condition on rows ``x`` and ``y``, uses to rule
     pairs out early. ``confirm`` gets pairs ``(a, b)`` and returns those that are similar.
 
-    Each bucket first links its members to one of them. Then only members that are still in another component than
-    most of their bucket are compared with the rest. So a large group of near copies costs few comparisons, and
-    every pair that shares a key and is not joined yet is compared.
+    Each bucket first links its members to one of them. Members that are still in another component than most of
+    their bucket then meet several members of that component, and those left after that are compared with the whole
+    bucket. So a large group of near copies costs few comparisons, and every pair that shares a key and is not joined
+    yet is compared.
     """
     # Sixteen orders of preference over the tables, so that a member whose link to one leader fails meets others.
     others = [c for c in tables.columns if c != "key"]
@@ -46,12 +51,28 @@ def linked_groups(tables: DataFrame, confirm: Callable[[DataFrame], DataFrame],
     links = kept(confirm(_pairs(to_leader)), "links")
     roots = components(links)
 
+    rooted = _mixed(tables, roots)
+    slot = F.pmod(F.xxhash64("key", "content"), F.lit(LEADERS))
+    leaders = (rooted.filter("root = most").groupBy("key", slot.alias("slot"))
+               .agg(F.min_by(F.struct(*others, "root"), F.xxhash64("content")).alias("leader")).select("key", "leader.*"))
+    strays = rooted.filter("root <> most").alias("x")
+    more = kept(confirm(_pairs(strays.join(leaders.alias("y"), same_key & near))), "links")
+    if not more.isEmpty():
+        links = kept(links.union(more), "links")
+        roots = components(links)
+        rooted = _mixed(tables, roots)
+
+    once = (F.col("y.root") == F.col("y.most")) | (F.col("x.content") < F.col("y.content"))
+    across = rooted.filter("root <> most").alias("x").join(
+        rooted.alias("y"), same_key & (F.col("x.root") != F.col("y.root")) & once & near)
+    more = kept(confirm(_pairs(across)), "links")
+    return roots if more.isEmpty() else components(links.union(more))
+
+
+def _mixed(tables: DataFrame, roots: DataFrame) -> DataFrame:
+    """The rows of buckets with several components, with each row's ``root`` and the bucket's most frequent one."""
     rooted = (tables.join(roots.toDF("content", "root"), "content", "left")
               .withColumn("root", F.coalesce("root", "content")))
     mixed = (rooted.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high"),
                                        F.mode("root").alias("most")).filter("low <> high").select("key", "most"))
-    rooted = kept(rooted.join(mixed, "key"), "mixed")
-    across = rooted.filter("root <> most").alias("x").join(
-        rooted.alias("y"), same_key & (F.col("x.root") != F.col("y.root")) & near)
-    more = kept(confirm(_pairs(across)), "links")
-    return roots if more.isEmpty() else components(links.union(more))
+    return kept(rooted.join(mixed, "key"), "mixed")
