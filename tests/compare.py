@@ -9,7 +9,7 @@ import duckdb
 import pandas as pd
 
 TABLES = ["regular_games", "tourney_games", "ordinals", "seeds", "conferences", "team_ratings",
-          "matchup_ids", "runs"]
+          "matchup_ids", "runs", "tourney_days"]
 
 
 def duck(folder: str) -> duckdb.DuckDBPyConnection:

@@ -188,3 +188,14 @@ def test_knn_impute_matches_brute_force(spark, predictor_rows, tmp_path, k):
     for c in cols:
         np.testing.assert_allclose(got[c].to_numpy(dtype=float), want[c].to_numpy(dtype=float), rtol=1e-9)
     assert len(got) == len(pdf)
+
+
+def test_round_contributions_sum_to_the_season_log_loss(spark):
+    rows = [(1, 2001, 1, "win", 0.9), (1, 2001, 1, "lose", 0.1), (2, 2001, 2, "win", 0.4), (3, 2002, None, "lose", 1.0),
+            (4, 2002, 1, "win", 0.5)]
+    df = spark.createDataFrame(rows, "game_id long, Season long, GameRound long, win string, pred_win double")
+    got = {r["GameRound"]: r for r in metrics.season_log_loss_by_round(df).collect()}
+    assert {k: (r["games"], r["n_seasons"]) for k, r in got.items()} == {1: (2, 2), 2: (1, 1), None: (1, 1)}
+    assert math.isclose(got[2]["contribution"], -math.log(0.4) / 3 / 2)
+    assert math.isclose(sum(r["contribution"] for r in got.values()),
+                        metrics.season_log_loss(df).first()["season_log_loss"])

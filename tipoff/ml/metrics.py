@@ -91,6 +91,25 @@ def season_log_loss(df: DataFrame, truth: str = "win", prob: str = "pred_win", s
     return per.agg(F.avg("_m").alias("season_log_loss"), F.count(F.lit(1)).alias("n_seasons"))
 
 
+def season_log_loss_by_round(df: DataFrame, rounds: str = "GameRound", lo: float = 0.001, hi: float = 0.999) -> DataFrame:
+    """The season log loss split by tournament round; rows without a round form one group.
+
+    ``log_loss`` is the mean over the round's seasons of the season's mean loss in that round. ``contribution`` is the
+    part of the season log loss that the round accounts for: contributions sum to ``season_log_loss``.
+    """
+    p = clip(F.col("pred_win").cast("double"), lo, hi)
+    rows = df.withColumn("_loss", F.when(F.col("win") == "win", -F.log(p)).otherwise(-F.log(1 - p)))
+    per = rows.groupBy("Season", rounds).agg(F.sum("_loss").alias("_loss"), F.count("_loss").alias("_rows"),
+                                             F.countDistinct("game_id").alias("_games"))
+    season = df.groupBy("Season").agg(F.count("*").alias("_all"))
+    n_seasons = df.agg(F.countDistinct("Season")).scalar()
+    return (per.join(season, "Season").groupBy(rounds)
+            .agg(F.sum("_games").alias("games"), F.count("*").alias("n_seasons"),
+                 F.avg(F.col("_loss") / F.col("_rows")).alias("log_loss"),
+                 F.sum(F.col("_loss") / F.col("_all")).alias("_sum"))
+            .select(rounds, "games", "n_seasons", "log_loss", (F.col("_sum") / n_seasons).alias("contribution")))
+
+
 def season_accuracy(df: DataFrame, truth: str = "win", pred: str = "pred_class", season: str = "Season") -> DataFrame:
     """Class accuracy per season, averaged over seasons."""
     per = df.groupBy(season).agg(F.avg((F.col(truth) == F.col(pred)).cast("double")).alias("_m"))

@@ -51,3 +51,19 @@ def conference_records(edges: DataFrame, full: bool = False) -> DataFrame:
             .select("Season", "conf", "opp_conf",
                     F.coalesce("conf_wins", F.lit(0)).cast("long").alias("conf_wins"),
                     F.coalesce("conf_loss", F.lit(0)).cast("long").alias("conf_loss")))
+
+
+def conference_standings(games: DataFrame, conferences: DataFrame) -> DataFrame:
+    """Each conference's season record against all other conferences, counted in games.
+
+    Games within a conference, or with a team of unknown conference, don't count; copies of a game count once.
+    """
+    conf = clean_conferences(conferences).filter(F.col("ConfAbbrev").isNotNull())
+    g = games.select("game_id", "Season", "WTeamID", "LTeamID").dropDuplicates(["game_id"])
+    w = conf.toDF("Season", "WTeamID", "WConf")
+    lc = conf.toDF("Season", "LTeamID", "LConf")
+    across = (g.join(w, ["Season", "WTeamID"]).join(lc, ["Season", "LTeamID"]).filter("WConf <> LConf"))
+    sides = F.inline(F.array(F.struct(F.col("WConf").alias("conf"), F.lit(1).alias("won")),
+                             F.struct(F.col("LConf").alias("conf"), F.lit(0).alias("won"))))
+    return (across.select("Season", sides).groupBy("Season", "conf")
+            .agg(F.sum("won").alias("wins"), F.sum(1 - F.col("won")).alias("losses"), F.avg("won").alias("win_rate")))

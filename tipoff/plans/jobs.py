@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tipoff.operators import conferences as conf_ops
 from tipoff.operators import form as form_ops
 from tipoff.operators import games as game_ops
 from tipoff.operators import matchups as mu
@@ -73,6 +74,14 @@ def recent_rank(spark: SparkSession, root: str) -> DataFrame:
     return rank_ops.recent_rank(_inputs(spark, root).ordinals)
 
 
+# --- conference play ----------------------------------------------------------
+
+def conference_standings(spark: SparkSession, root: str) -> DataFrame:
+    """Each conference's season record against all other conferences."""
+    inp = _inputs(spark, root)
+    return conf_ops.conference_standings(inp.regular_games, inp.conferences)
+
+
 # --- games --------------------------------------------------------------------
 
 def season_participants(spark: SparkSession, root: str) -> DataFrame:
