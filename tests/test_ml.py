@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tipoff.ml import metrics
+from tipoff.ml.experiment import space_filling_grid
 from tipoff.ml.knn import KnnImputer
 from tipoff.ml.preprocess import CenterScale, MeanImputer, NearZeroVariance, near_zero_variance_stats
 from tipoff.ml.sampling import stratified_split, validation_split
@@ -199,3 +200,10 @@ def test_round_contributions_sum_to_the_season_log_loss(spark):
     assert math.isclose(got[2]["contribution"], -math.log(0.4) / 3 / 2)
     assert math.isclose(sum(r["contribution"] for r in got.values()),
                         metrics.season_log_loss(df).first()["season_log_loss"])
+
+
+def test_tuning_ranges_can_be_widened():
+    wide = {"trees": (1, 2000, "int"), "max_depth": (20, 30, "int")}
+    grid = space_filling_grid("rand_forest", 100, 23, ranges=wide)
+    assert max(p["trees"] for p in grid) > 1900 and {p["max_depth"] for p in grid} == set(range(20, 31))
+    assert max(p["trees"] for p in space_filling_grid("rand_forest", 100, 23)) <= 300

@@ -39,7 +39,8 @@ from tipoff.schemas import RUNS, SHIPPED_PREDICTORS
 from tipoff.sources.sinks import append_rows, prediction_sink
 
 # Tuning ranges per family: (low, high, scale). "log" ranges are powers of ten.
-# Tree counts and depths are bounded so a 100-candidate search stays affordable.
+# Tree counts and depths are bounded so a 100-candidate search stays affordable;
+# ``Experiment.ranges`` replaces single ranges, for instance with up to 2,000 trees.
 PARAM_RANGES = {
     "rand_forest": {"mtry": (1, None, "int"), "min_n": (2, 40, "int"), "trees": (10, 300, "int")},
     "boost_tree": {"mtry": (1, None, "int"), "trees": (10, 200, "int"), "min_n": (2, 40, "int"),
@@ -49,10 +50,11 @@ PARAM_RANGES = {
 }
 
 
-def space_filling_grid(family: str, size: int, n_predictors: int, seed: int = 345) -> list[dict]:
-    """A Latin hypercube sample of ``size`` parameter sets for ``family``."""
+def space_filling_grid(family: str, size: int, n_predictors: int, seed: int = 345,
+                       ranges: dict | None = None) -> list[dict]:
+    """A Latin hypercube sample of ``size`` parameter sets for ``family``; ``ranges`` replaces or adds parameters."""
     rng = np.random.default_rng(seed)
-    ranges = PARAM_RANGES[family]
+    ranges = PARAM_RANGES[family] | (ranges or {})
     out = [dict() for _ in range(size)]
     for name, (lo, hi, scale) in ranges.items():
         hi = n_predictors if hi is None else hi
@@ -78,6 +80,7 @@ class Experiment:
     notes: str = ""
     seed: int = 345
     parallelism: int = 4
+    ranges: dict = field(default_factory=dict)
 
     @property
     def label(self) -> str:
@@ -167,7 +170,7 @@ def tune_grid(spark: SparkSession, analysis: DataFrame, assessment: DataFrame, e
     """
     prep, tr, va = prepare(analysis, assessment, exp, work_dir, "tune")
     n_features = len(kept_predictors(prep))
-    grid = space_filling_grid(exp.type_of_model, exp.grid_size, n_features, exp.seed)
+    grid = space_filling_grid(exp.type_of_model, exp.grid_size, n_features, exp.seed, exp.ranges)
 
     def one(i_params):
         i, params = i_params
