@@ -8,7 +8,7 @@ the edit distance there.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -85,27 +85,43 @@ class Items:
         return self._seen
 
 
+def joined(ranges: Iterable[tuple[int, int]]) -> list[tuple[int, int]]:
+    """The union of ranges as disjoint ranges in order, so that no place is searched twice or left out."""
+    out: list[tuple[int, int]] = []
+    for start, end in sorted(ranges):
+        if out and start <= out[-1][1]:
+            out[-1] = (out[-1][0], max(out[-1][1], end))
+        else:
+            out.append((start, end))
+    return out
+
+
 def _searcher(items: Items):
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, "text"):
                 w = words(part.column("text"), punctuation=False)
                 found: dict[tuple[int, int], tuple] = {}
-                looked: dict[tuple[int, int], int] = {}
+                places: dict[tuple[int, int], set[tuple[int, int]]] = {}
                 for at, item, offset in items.places(*runs_of_five(w)):
                     doc = int(np.searchsorted(w.first, at, "right")) - 1
+                    size = len(items.words[item])
+                    budget = size // SHINGLE_WORDS - 1
+                    places.setdefault((doc, item), set()).add((max(int(w.first[doc]), at - offset - budget),
+                                                               min(int(w.first[doc + 1]), at - offset + size + budget)))
+                for (doc, item), ranges in places.items():
                     pattern = items.words[item]
                     budget = len(pattern) // SHINGLE_WORDS - 1
-                    start = max(int(w.first[doc]), at - offset - budget)
-                    end = min(int(w.first[doc + 1]), at - offset + len(pattern) + budget)
-                    best = found.get((doc, item), (budget + 1,))
-                    if best[0] == 0 or looked.get((doc, item), -1) >= end:
-                        continue
-                    looked[doc, item] = end
-                    edits, stop = edit_distance(pattern, w.hash[start:end].tolist())
-                    if edits < best[0]:
-                        back = edit_distance(pattern[::-1], w.hash[start : start + stop][::-1].tolist(), True)[1]
-                        found[doc, item] = (edits, start + stop - back, start + stop)
+                    best = budget + 1
+                    for start, end in joined(ranges):
+                        edits, stop = edit_distance(pattern, w.hash[start:end].tolist())
+                        if edits < best:
+                            # The occurrence has at most ``budget`` words more than the item.
+                            low = max(start, start + stop - len(pattern) - budget)
+                            back = edit_distance(pattern[::-1], w.hash[low : start + stop][::-1].tolist(), True)[1]
+                            best, found[doc, item] = edits, (edits, start + stop - back, start + stop)
+                        if best == 0:
+                            break
                 texts = part.column("text")
                 rows = [(part.column("doc_id")[doc].as_py(), items.ids[item], edits,
                          first - int(w.first[doc]), last - int(w.first[doc]),
