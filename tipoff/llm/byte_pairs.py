@@ -28,7 +28,7 @@ VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 STRETCH_BYTES = 4 << 20
 DECODED_ROWS = 256
-CACHED_BYTES = 64 << 20
+CACHED_BYTES = 8 << 20
 
 
 @lru_cache(2)
