@@ -1,10 +1,18 @@
-"""Standings stream: a restart from the checkpoint never counts a game twice."""
+"""Streams: a restart from the checkpoint never counts a game or scores a matchup twice."""
 
 from collections import defaultdict
 
-from tipoff.schemas import GAMES
+from tipoff.ml.workflow import is_workflow, load_workflow
+from tipoff.operators.matchups import ALL_TEAM_COLUMNS
+from tipoff.plans import model_jobs
+from tipoff.plans.inputs import FeatureSet, Inputs
+from tipoff.plans.jobs import FULL_SIDE_COLUMNS
+from tipoff.schemas import GAMES, MATCHUP_IDS
+from tipoff.streaming.scoring import run_scoring_stream
 from tipoff.streaming.standings import run_standings_stream
 
+from .conftest import data_dir
+
 
 def _game(game_id, season, day, w, ws, lo, ls):
     row = {f.name: None for f in GAMES.fields}
@@ -45,3 +53,31 @@ def test_restart_does_not_count_a_game_twice(spark, tmp_path):
            for r in out.collect()}
     assert got == _brute(first + second)
     assert all(v[0] == v[1] + v[2] for v in got.values())
+
+
+def test_a_saved_model_scores_each_arriving_matchup_once(spark, tmp_path):
+    """Scores are the same for any arrival, and a restart with the saved model scores new ids only."""
+    root, out, alone = data_dir("sf0.001"), str(tmp_path / "out"), str(tmp_path / "alone")
+    ids = [r.ID for r in spark.read.parquet(f"{root}/matchup_ids.parquet").limit(6).collect()]
+    odd = ["2021_1", "x_1_2", None, "1990_5_6"]  # the last one names teams without any feature
+
+    def write(folder, some):
+        spark.createDataFrame([(i, 0.5) for i in some], MATCHUP_IDS).coalesce(1).write.mode("append").parquet(folder)
+
+    few = {"trees": 5, "mtry": 4, "min_n": 5}
+    workflow = load_workflow(spark, model_jobs.saved_forest(spark, root, few, f"{out}/workflow"))
+    assert is_workflow(spark, f"{out}/workflow")
+    features = FeatureSet(Inputs(spark, root), shared_games=True)
+    sides = (features.dimension(ALL_TEAM_COLUMNS), features.conference_records, FULL_SIDE_COLUMNS)
+
+    write(f"{out}/ids", ids[:3])
+    first = run_scoring_stream(spark, f"{out}/ids", workflow, *sides, f"{out}/scores", f"{out}/checkpoint")
+    assert first.count() == 3
+    write(f"{out}/ids", ids[3:] + odd)
+    again = run_scoring_stream(spark, f"{out}/ids", load_workflow(spark, f"{out}/workflow"), *sides,
+                               f"{out}/scores", f"{out}/checkpoint").collect()
+    assert sorted(map(str, [r.ID for r in again])) == sorted(map(str, ids + odd))
+    write(f"{alone}/ids", odd[::-1] + ids[::-1])
+    together = run_scoring_stream(spark, f"{alone}/ids", workflow, *sides, f"{alone}/scores", f"{alone}/checkpoint")
+    assert {r.ID: r.Pred for r in again} == {r.ID: r.Pred for r in together.collect()}
+    assert all((r.Pred is None) == (r.ID in odd[:3]) for r in again) and all(0 <= r.Pred <= 1 for r in again if r.Pred is not None)

@@ -232,6 +232,14 @@ def fit_predict(train: DataFrame, rows: DataFrame, exp: Experiment, params: dict
     return Fitted(prediction_columns(model.transform(ro), exp.mode), model, prep, ro)
 
 
+def fit_workflow(train: DataFrame, exp: Experiment, params: dict, work_dir: str, tag: str):
+    """Fit preprocessing and the model on ``train``; returns both, ready to be saved together."""
+    prep, tr, _ = prepare(train, None, exp, work_dir, tag)
+    model = _fit(exp, params, tr, len(kept_predictors(prep)))
+    tr.unpersist()
+    return prep, model
+
+
 def season_score(exp: Experiment, predictions: DataFrame):
     """(score, measure): season log loss for classification, season RMSE for regression."""
     if exp.mode == "classification":

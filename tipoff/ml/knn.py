@@ -26,7 +26,7 @@ import pandas as pd
 from pyspark.ml import Estimator, Model
 from pyspark.ml.param.shared import Param, Params, TypeConverters
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -192,11 +192,19 @@ class KnnImputerModel(Model, _StatsParams, _KnnParams, DefaultParamsReadable, De
         self._set(inputCols=inputCols or [], stats=stats or "{}", keyCols=keyCols or [], k=k,
                   donorFraction=donorFraction, donorPath=donorPath)
 
+    def donors(self, spark: SparkSession) -> DataFrame:
+        """The training rows that the model was fitted with."""
+        return spark.read.parquet(self.getOrDefault(self.donorPath))
+
+    def with_donors(self, path: str) -> "KnnImputerModel":
+        """A copy of this model that finds its training rows at ``path``."""
+        return self.copy()._set(donorPath=path)
+
     def _transform(self, df: DataFrame) -> DataFrame:
         cols, key = self.getInputCols(), self.getOrDefault(self.keyCols)
         # Rows to be scored may lack the training key; they are identified by ID then.
         query_key = key if all(c in df.columns for c in key) else ["ID"]
-        donors = df.sparkSession.read.parquet(self.getOrDefault(self.donorPath))
+        donors = self.donors(df.sparkSession)
         fills = knn_fill_values(df, donors, cols, key, self.getStats(), self.getOrDefault(self.k), query_key)
         return apply_fills(df, fills, cols, query_key)
 

@@ -107,32 +107,33 @@ def _pre_tournament(ordinals: DataFrame, first_day: int, last_day: int) -> DataF
     return clean_observations(pre).repartition("Season", "TeamID")
 
 
-def _consensus(obs: DataFrame) -> DataFrame:
-    per_system = (obs.groupBy("Season", "TeamID", "SystemName")
-                  .agg(F.max(F.struct("RankingDayNum", "OrdinalRank"))["OrdinalRank"].alias("r")))
-    return per_system.groupBy("Season", "TeamID").agg(
-        F.avg("r").alias("rank_avg"),
-        F.max(F.when(F.col("SystemName") == "COL", F.col("r"))).alias("col"),
-        F.count(F.lit(1)).alias("n_systems"),
-    )
+def rank_figures(ordinals: DataFrame, days: int = 21, first_day: int = 1, last_day: int = 133) -> DataFrame:
+    """Every rank figure of a team-season before the tournament, from one pass over the observations.
+
+    ``rank_avg`` is the mean over systems of each system's latest rank, ``n_systems`` their number and ``col`` the
+    COL system's. ``t3_week_rank_avg`` is the mean of all ranks of the ``days`` days up to the team-season's last
+    observation, and ``last3_change`` its difference from ``rank_avg``.
+    """
+    team = Window.partitionBy("Season", "TeamID")
+    system = Window.partitionBy("Season", "TeamID", "SystemName")
+    day = F.col("RankingDayNum")
+    obs = _pre_tournament(ordinals, first_day, last_day).withColumns({
+        "_latest": day == F.max(day).over(system), "_recent": day > F.max(day).over(team) - days})
+    return obs.groupBy("Season", "TeamID").agg(
+        F.avg(F.when(F.col("_latest"), F.col("OrdinalRank"))).alias("rank_avg"),
+        F.max(F.when(F.col("_latest") & (F.col("SystemName") == "COL"), F.col("OrdinalRank"))).alias("col"),
+        F.count_if("_latest").alias("n_systems"),
+        F.avg(F.when(F.col("_recent"), F.col("OrdinalRank"))).alias("t3_week_rank_avg"),
+    ).withColumn("last3_change", F.col("t3_week_rank_avg") - F.col("rank_avg"))
 
 
 def consensus_rank(ordinals: DataFrame, first_day: int = 1, last_day: int = 133) -> DataFrame:
     """Mean over systems of each system's latest pre-tournament rank, plus the COL system's rank."""
-    return _consensus(_pre_tournament(ordinals, first_day, last_day))
+    figures = rank_figures(ordinals, first_day=first_day, last_day=last_day)
+    return figures.select("Season", "TeamID", "rank_avg", "col", "n_systems")
 
 
 def recent_rank(ordinals: DataFrame, days: int = 21, first_day: int = 1, last_day: int = 133) -> DataFrame:
-    """Mean rank over the last ``days`` days before the tournament, and its change from the consensus.
-
-    ``last`` is the team-season's latest kept day over all systems; the recent mean
-    covers kept ranks with day > last - days.
-    """
-    obs = _pre_tournament(ordinals, first_day, last_day)
-    team = Window.partitionBy("Season", "TeamID")
-    recent = (obs.withColumn("_last", F.max("RankingDayNum").over(team))
-              .filter(F.col("RankingDayNum") > F.col("_last") - days)
-              .groupBy("Season", "TeamID").agg(F.avg("OrdinalRank").alias("t3_week_rank_avg")))
-    return (recent.join(_consensus(obs), ["Season", "TeamID"], "inner")
-            .select("Season", "TeamID", "t3_week_rank_avg",
-                    (F.col("t3_week_rank_avg") - F.col("rank_avg")).alias("last3_change")))
+    """Mean rank over the last ``days`` days before the tournament, and its change from the consensus."""
+    figures = rank_figures(ordinals, days, first_day, last_day)
+    return figures.select("Season", "TeamID", "t3_week_rank_avg", "last3_change")

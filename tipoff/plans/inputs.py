@@ -111,12 +111,14 @@ class FeatureSet:
     """Cleaned tables and team-season features derived from one set of inputs."""
 
     def __init__(self, inputs: Inputs, quality_min_games: int = 10, top_tier: float = 30,
-                 bottom_tier: float = 75, shared_games: bool = False):
+                 bottom_tier: float = 75, shared_games: bool = False, ratings: DataFrame | None = None):
+        """``ratings`` takes the place of the input ``team_ratings``; it has the columns of ``clean_ratings``."""
         self.inputs = inputs
         self.quality_min_games = quality_min_games
         self.top_tier = top_tier
         self.bottom_tier = bottom_tier
         self.shared_games = shared_games
+        self.given_ratings = ratings
 
     @cached_property
     def _games(self) -> tuple[DataFrame, bool]:
@@ -131,7 +133,7 @@ class FeatureSet:
 
     @cached_property
     def ratings(self) -> DataFrame:
-        return rating_ops.clean_ratings(self.inputs.team_ratings)
+        return self.given_ratings or rating_ops.clean_ratings(self.inputs.team_ratings)
 
     @cached_property
     def conferences(self) -> DataFrame:

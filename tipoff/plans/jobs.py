@@ -14,6 +14,7 @@ from tipoff.operators import form as form_ops
 from tipoff.operators import games as game_ops
 from tipoff.operators import matchups as mu
 from tipoff.operators import rankings as rank_ops
+from tipoff.operators import ratings as rating_ops
 from tipoff.operators import records as rec_ops
 from tipoff.operators import registry as reg_ops
 from tipoff.operators import head_to_head as h2h
@@ -164,10 +165,19 @@ def style_clusters(spark: SparkSession, root: str) -> DataFrame:
     return form_ops.style_clusters(_inputs(spark, root).regular_games)
 
 
+def build_team_ratings(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Write the ratings table built from games and ranks, and return it; other jobs take it as ``ratings``."""
+    inp = _inputs(spark, root)
+    path = _out(spark, out_dir, "built_ratings")
+    write_table(rating_ops.build_ratings(inp.regular_games, inp.ordinals), path)
+    return read_written(spark, path)
+
+
 # --- matchup tables -----------------------------------------------------------
 
-def matchup_features(spark: SparkSession, root: str) -> DataFrame:
-    return FeatureSet(_inputs(spark, root), shared_games=True).matchup_features()
+def matchup_features(spark: SparkSession, root: str, ratings: DataFrame | None = None) -> DataFrame:
+    """Labelled matchups with both teams' features; ``ratings`` replaces the input's ``team_ratings``."""
+    return FeatureSet(_inputs(spark, root), shared_games=True, ratings=ratings).matchup_features()
 
 
 def scoring_matchups(spark: SparkSession, root: str) -> DataFrame:

@@ -19,12 +19,15 @@ from tipoff.ml.knn import KnnImputer
 from tipoff.ml.models import FEATURES, LABEL, fit_preprocessing, kept_predictors, with_label
 from tipoff.ml.preprocess import CenterScale, MeanImputer, conference_interaction, near_zero_variance_stats
 from tipoff.ml.sampling import stratified_split, validation_split
+from tipoff.ml.workflow import is_workflow, load_workflow, save_workflow
+from tipoff.operators import matchups as mu
 from tipoff.operators.games import temporal_split
 from tipoff.plans.inputs import FeatureSet, Inputs, input_stamp, written_once
 from tipoff.plans.jobs import FULL_SIDE_COLUMNS
 from tipoff.schemas import SHIPPED_PREDICTORS
 from tipoff.session import fresh_dir, path_exists, run_dir, shared_dir
 from tipoff.sources.tables import table_path
+from tipoff.streaming.scoring import run_scoring_stream
 
 KEY = ["game_id", "ATeamID"]
 # Tables the matchup features are built from.
@@ -174,6 +177,42 @@ def feature_importance(spark: SparkSession, root: str, params: dict | None = Non
     return spark.createDataFrame([(c, float(v)) for c, v in zip(kept, imp)], "predictor string, importance double")
 
 
+# --- scoring a stream with a saved model ---------------------------------------
+
+def saved_forest(spark: SparkSession, root: str, params: dict | None = None, path: str | None = None) -> str:
+    """Where the win forest of all labelled seasons is saved, with its preprocessing; fitted only if it isn't yet.
+
+    Without ``path`` it is kept for this application and state of the input folder.
+    """
+    params = params or FOREST_PARAMS
+    stamp = "|".join(input_stamp(spark, table_path(root, t)) for t in INPUT_TABLES) + str(sorted(params.items()))
+    base = path or f"{run_dir(spark)}/workflows/{hashlib.sha1(stamp.encode()).hexdigest()[:16]}"
+    folder, attempt = base, 0
+    while path_exists(spark, folder) and not is_workflow(spark, folder):  # a save that was stopped
+        attempt += 1
+        folder = f"{base}-retry{attempt}"
+    if not is_workflow(spark, folder):
+        prep, model = ex.fit_workflow(materialised_matchups(spark, root).drop("split"), ex.Experiment(), params,
+                                      work_dir(spark, "saved_forest"), "all")
+        save_workflow(spark, prep, model, folder)
+    return folder
+
+
+def score_matchup_stream(spark: SparkSession, root: str, out_dir: str | None = None,
+                         params: dict | None = None) -> DataFrame:
+    """Stream the matchup ids and return each one's win probability by the saved forest.
+
+    With ``out_dir`` the model, scores and checkpoint last: a later call loads the model and scores new files only.
+    """
+    base = out_dir.rstrip("/") if out_dir else fresh_dir(spark, "tables/matchup_scores")
+    workflow = load_workflow(spark, saved_forest(spark, root, params, f"{base}/workflow" if out_dir else None))
+    features = FeatureSet(Inputs(spark, root), shared_games=True)
+    teams = _once(spark, root, "team_dimension", lambda: features.dimension(mu.ALL_TEAM_COLUMNS))
+    conferences = _once(spark, root, "conference_records", lambda: features.conference_records)
+    return run_scoring_stream(spark, table_path(root, "matchup_ids"), workflow, teams, conferences, FULL_SIDE_COLUMNS,
+                              f"{base}/scores", f"{base}/checkpoint")
+
+
 # --- experiments --------------------------------------------------------------
 
 def registry_path(spark: SparkSession, root: str, runs: DataFrame, registry: str | None = None) -> str:

@@ -13,13 +13,12 @@ Late games count like any other: no watermark drops them.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tipoff.schemas import GAMES
 from tipoff.sources.sinks import read_written
+from tipoff.streaming.batches import batch_folders, drain, stream_files, write_batch
 
 STANDINGS_COLUMNS = ["Season", "TeamID", "games", "wins", "losses", "points_for", "points_against"]
 
@@ -43,16 +42,6 @@ def standings_from_games(games: DataFrame) -> DataFrame:
                  F.sum("pa").cast("long").alias("points_against")))
 
 
-def _stream_folder(spark: SparkSession, path: str) -> tuple[str, str | None]:
-    """A file stream reads a folder; a single-file table streams its folder filtered to that file."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if fs.getFileStatus(hpath).isDirectory():
-        return path, None
-    return str(hpath.getParent().toString()), hpath.getName()
-
-
 def run_standings_stream(spark: SparkSession, source_dir: str, table_path: str, checkpoint_dir: str,
                          max_files_per_trigger: int | None = None) -> DataFrame:
     """Process every game file available at ``source_dir`` and return the standings table.
@@ -63,40 +52,15 @@ def run_standings_stream(spark: SparkSession, source_dir: str, table_path: str,
     drained; rerunning with the same checkpoint resumes from the last committed
     batch and only reads new files.
     """
-    reader = spark.readStream.schema(GAMES)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    folder, pattern = _stream_folder(spark, source_dir)
-    if pattern:
-        reader = reader.option("pathGlobFilter", pattern)
-    stream = reader.parquet(folder)
-    distinct = stream.dropDuplicates(["game_id"])
-    standings = standings_from_games(distinct)
-
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        # Every attempt has a folder of its own: what a stopped one left behind is never read or added to.
-        folder = f"{table_path.rstrip('/')}/batch_id={batch_id}-{uuid.uuid4().hex[:8]}"
-        batch.select(*STANDINGS_COLUMNS).write.mode("errorifexists").parquet(folder)
-
-    query = (standings.writeStream.outputMode("complete")
-             .option("checkpointLocation", checkpoint_dir)
-             .foreachBatch(publish)
-             .trigger(availableNow=True)
-             .start())
-    query.awaitTermination()
+    distinct = stream_files(spark, source_dir, GAMES, max_files_per_trigger).dropDuplicates(["game_id"])
+    drain(standings_from_games(distinct).select(*STANDINGS_COLUMNS),
+          lambda batch, batch_id: write_batch(batch, table_path, batch_id), checkpoint_dir, "complete")
     return latest_standings(spark, table_path)
 
 
 def latest_standings(spark: SparkSession, table_path: str) -> DataFrame:
     """The standings of the newest committed micro-batch in ``table_path``."""
-    jvm = spark.sparkContext._jvm
-    root = jvm.org.apache.hadoop.fs.Path(table_path)
-    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    batches: list[tuple[int, str]] = []
-    for st in fs.listStatus(root):
-        name = st.getPath().getName()
-        if name.startswith("batch_id=") and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
-            batches.append((int(name.split("=", 1)[1].split("-")[0]), name))
-    if not batches:
+    folders = batch_folders(spark, table_path)
+    if not folders:
         raise FileNotFoundError(f"no committed standings batch under {table_path}")
-    return read_written(spark, f"{table_path.rstrip('/')}/{max(batches)[1]}").select(*STANDINGS_COLUMNS)
+    return read_written(spark, folders[max(folders)]).select(*STANDINGS_COLUMNS)
