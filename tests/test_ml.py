@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tipoff.ml import metrics
-from tipoff.ml.experiment import space_filling_grid
+from tipoff.ml.tuning import space_filling_grid
 from tipoff.ml.knn import KnnImputer
 from tipoff.ml.preprocess import CenterScale, MeanImputer, NearZeroVariance, near_zero_variance_stats
 from tipoff.ml.sampling import stratified_split, validation_split
@@ -202,8 +202,10 @@ def test_round_contributions_sum_to_the_season_log_loss(spark):
                         metrics.season_log_loss(df).first()["season_log_loss"])
 
 
-def test_tuning_ranges_can_be_widened():
-    wide = {"trees": (1, 2000, "int"), "max_depth": (20, 30, "int")}
-    grid = space_filling_grid("rand_forest", 100, 23, ranges=wide)
-    assert max(p["trees"] for p in grid) > 1900 and {p["max_depth"] for p in grid} == set(range(20, 31))
-    assert max(p["trees"] for p in space_filling_grid("rand_forest", 100, 23)) <= 300
+def test_candidates_cover_every_range_in_few_settings():
+    grid = space_filling_grid("rand_forest", 100, 23)
+    assert len(grid) == 100 == len({p["trees"] for p in grid}) and len({(p["mtry"], p["min_n"]) for p in grid}) == 10
+    assert min(p["trees"] for p in grid) <= 21 and max(p["trees"] for p in grid) > 1979
+    assert min(p["mtry"] for p in grid) <= 3 and max(p["mtry"] for p in grid) >= 21
+    wide = space_filling_grid("rand_forest", 100, 23, ranges={"trees": (5, 50, "int"), "max_depth": (20, 30, "int")})
+    assert {p["max_depth"] for p in wide} <= set(range(20, 31)) and {p["trees"] for p in wide} == set(range(5, 51))

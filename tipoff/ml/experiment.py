@@ -15,10 +15,8 @@ from __future__ import annotations
 
 import datetime as _dt
 import math
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
-import numpy as np
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,40 +32,11 @@ from tipoff.ml.models import (
     with_label,
 )
 from tipoff.ml.sampling import stratified_split, validation_split
-from tipoff.operators.registry import earlier_runs
-from tipoff.schemas import RUNS, SHIPPED_PREDICTORS
-from tipoff.sources.sinks import append_rows, prediction_sink
-
-# Tuning ranges per family: (low, high, scale). "log" ranges are powers of ten.
-# Tree counts and depths are bounded so a 100-candidate search stays affordable;
-# ``Experiment.ranges`` replaces single ranges, for instance with up to 2,000 trees.
-PARAM_RANGES = {
-    "rand_forest": {"mtry": (1, None, "int"), "min_n": (2, 40, "int"), "trees": (10, 300, "int")},
-    "boost_tree": {"mtry": (1, None, "int"), "trees": (10, 200, "int"), "min_n": (2, 40, "int"),
-                   "tree_depth": (1, 8, "int"), "learn_rate": (-3.0, -0.5, "log"),
-                   "loss_reduction": (-10.0, -1.0, "log"), "sample_size": (0.1, 1.0, "float")},
-    "logistic_reg": {"penalty": (-10.0, 0.0, "log"), "mixture": (0.0, 1.0, "float")},
-}
-
-
-def space_filling_grid(family: str, size: int, n_predictors: int, seed: int = 345,
-                       ranges: dict | None = None) -> list[dict]:
-    """A Latin hypercube sample of ``size`` parameter sets for ``family``; ``ranges`` replaces or adds parameters."""
-    rng = np.random.default_rng(seed)
-    ranges = PARAM_RANGES[family] | (ranges or {})
-    out = [dict() for _ in range(size)]
-    for name, (lo, hi, scale) in ranges.items():
-        hi = n_predictors if hi is None else hi
-        u = (rng.permutation(size) + rng.random(size)) / size
-        for i in range(size):
-            if scale == "int":
-                out[i][name] = int(min(hi, math.floor(lo + u[i] * (hi - lo + 1))))
-            elif scale == "log":
-                out[i][name] = float(10 ** (lo + u[i] * (hi - lo)))
-            else:
-                out[i][name] = float(lo + u[i] * (hi - lo))
-    return out
-
+from tipoff.ml.tuning import candidate_predictions, space_filling_grid
+from tipoff.operators.registry import earlier_runs, unseen_runs
+from tipoff.schemas import RUN_KEY, RUNS, SHIPPED_PREDICTORS
+from tipoff.sources.runs import RunRegistry
+from tipoff.sources.sinks import prediction_sink, read_written, write_table
 
 @dataclass
 class Experiment:
@@ -152,49 +121,49 @@ def _fit(exp: Experiment, params: dict, train: DataFrame, n_features: int):
     return make_estimator(exp.type_of_model, exp.mode, params, n_features, exp.seed).fit(train)
 
 
+def _metric_columns(mode: str) -> dict:
+    if mode == "classification":
+        return {"accuracy": metrics.accuracy_column(), "kappa": metrics.kappa_column()}
+    return {"rmse": metrics.rmse_column(), "rsq": metrics.rsq_column(), "ccc": metrics.ccc_column()}
+
+
 def _validation_metrics(exp: Experiment, scored: DataFrame) -> dict:
-    """A candidate's validation metrics, all from one aggregation over its scored rows."""
-    if exp.mode == "classification":
-        row = scored.agg(metrics.accuracy_column().alias("accuracy"), metrics.kappa_column().alias("kappa")).first()
-        return {"accuracy": row["accuracy"], "kappa": row["kappa"]}
-    row = scored.agg(metrics.rmse_column().alias("rmse"), metrics.rsq_column().alias("rsq"),
-                     metrics.ccc_column().alias("ccc")).first()
-    return {"rmse": row["rmse"], "rsq": row["rsq"], "ccc": row["ccc"]}
+    """All validation metrics of scored rows from one aggregation."""
+    return scored.agg(*(c.alias(name) for name, c in _metric_columns(exp.mode).items())).first().asDict()
 
 
-def tune_grid(spark: SparkSession, analysis: DataFrame, assessment: DataFrame, exp: Experiment,
-              work_dir: str) -> DataFrame:
-    """Fit every candidate on the analysis rows and measure it on the assessment rows.
+def tuning_predictions(prepared: tuple, exp: Experiment, path: str) -> DataFrame:
+    """Fit every candidate on the analysis rows and keep its predictions for each assessment row.
 
-    Returns one row per candidate: its id, parameters and validation metrics.
+    ``prepared`` is what ``prepare`` returned for the two. One row per candidate and assessment row: ``candidate``,
+    its parameters, the row's key, season and outcome, and the prediction; written to the new table ``path``.
     """
-    prep, tr, va = prepare(analysis, assessment, exp, work_dir, "tune")
+    prep, tr, va = prepared
     n_features = len(kept_predictors(prep))
     grid = space_filling_grid(exp.type_of_model, exp.grid_size, n_features, exp.seed, exp.ranges)
+    keep = ["game_id", "ATeamID", "Season", exp.label]
+    return candidate_predictions(tr, va, exp.type_of_model, exp.mode, grid, n_features, path, keep, exp.seed,
+                                 exp.parallelism)
 
-    def one(i_params):
-        i, params = i_params
-        model = _fit(exp, params, tr, n_features)
-        scored = prediction_columns(model.transform(va), exp.mode)
-        return {"candidate": i + 1, **params, **_validation_metrics(exp, scored)}
 
-    with ThreadPoolExecutor(max_workers=max(1, exp.parallelism)) as pool:
-        results = list(pool.map(one, enumerate(grid)))
-    tr.unpersist()
-    va.unpersist()
-    names = list(results[0].keys()) if results else ["candidate"]
-    rows = [tuple(r.get(n) for n in names) for r in results]
-    return spark.createDataFrame(rows, _grid_schema(names, results))
+def candidate_metrics(predictions: DataFrame, mode: str) -> DataFrame:
+    """Each candidate's parameters and validation metrics from its predictions."""
+    known = {"game_id", "ATeamID", "Season", "win", "win_by", "pred", "pred_win", "pred_lose", "pred_class"}
+    params = [c for c in predictions.columns if c not in known]
+    return predictions.groupBy(*params).agg(*(c.alias(name) for name, c in _metric_columns(mode).items()))
 
 
-def _grid_schema(names, results):
-    from pyspark.sql import types as T
+def tune_grid(analysis: DataFrame, assessment: DataFrame, exp: Experiment, work_dir: str) -> DataFrame:
+    """Fit every candidate on the analysis rows and measure it on the assessment rows.
 
-    fields = []
-    for n in names:
-        sample = next((r[n] for r in results if r.get(n) is not None), 0.0)
-        fields.append(T.StructField(n, T.LongType() if isinstance(sample, int) else T.DoubleType()))
-    return T.StructType(fields)
+    Returns one row per candidate: its id, parameters and validation metrics.
+    """
+    prepared = prepare(analysis, assessment, exp, work_dir, "tune")
+    found = candidate_metrics(tuning_predictions(prepared, exp, f"{work_dir}/candidates"), exp.mode).persist()
+    found.count()
+    for rows in prepared[1:]:
+        rows.unpersist()
+    return found
 
 
 def select_best(results: DataFrame, metric: str) -> dict:
@@ -247,34 +216,70 @@ def season_score(exp: Experiment, predictions: DataFrame):
     return metrics.season_rmse(predictions).first()["season_rmse"], "rmse"
 
 
-def check_registry(spark: SparkSession, exp: Experiment, registry: DataFrame) -> None:
+def configuration(spark: SparkSession, exp: Experiment) -> DataFrame:
+    """The columns that identify an experiment in the registry."""
+    return exp.registry_row(spark, None, "").select(*RUN_KEY)
+
+
+def check_registry(spark: SparkSession, exp: Experiment, runs: DataFrame) -> None:
     """Raise ``AlreadyRun`` when the configuration is already recorded."""
-    candidate = exp.registry_row(spark, None, "").select("type_of_model", "mode", "regression_formula",
-                                                         "grid_size", "notes")
-    earlier = earlier_runs(candidate, registry)
-    if earlier.limit(1).count() > 0:
-        raise AlreadyRun(earlier)
+    if unseen_runs(configuration(spark, exp), runs).isEmpty():
+        raise AlreadyRun(earlier_runs(configuration(spark, exp), runs))
+
+
+def tuning_split(data: DataFrame, key: list[str], prop: float = 0.75, seed: int = 123):
+    """Split each season's rows at random: (rows to fit and measure candidates, the rest, fitting rows, measured rows)."""
+    split = stratified_split(data, "Season", prop, seed, key)
+    kept, rest = (split.filter(F.col("split") == part).drop("split") for part in ("train", "test"))
+    roles = validation_split(kept, "Season", 0.8, 234, key)
+    return kept, rest, *(roles.filter(F.col("role") == role).drop("role") for role in ("analysis", "assessment"))
+
+
+def best_parameters(candidates: DataFrame, mode: str) -> dict:
+    """The parameters with the highest validation accuracy or lowest RMSE among ``candidate_metrics``."""
+    return select_best(candidates, "accuracy" if mode == "classification" else "rmse")
+
+
+def backtest(spark: SparkSession, train: DataFrame, test: DataFrame, exps: list[tuple[Experiment, dict]], work_dir: str,
+             registry: RunRegistry | None = None) -> list[DataFrame]:
+    """Fit each experiment with its parameters on ``train`` and predict ``test``.
+
+    The experiments share mode and predictors, so rows are prepared once for all. Each one's season score goes to
+    ``registry``, unless the configuration is recorded there. Returns a written table of predictions per experiment.
+    """
+    mode = exps[0][0].mode
+    prep, tr, te = prepare(train, test, exps[0][0], work_dir, "final")
+    found = []
+    for exp, params in exps:
+        scored = prediction_columns(_fit(exp, params, tr, len(kept_predictors(prep))).transform(te), mode)
+        pred = ["pred_win", "pred_class"] if mode == "classification" else ["pred"]
+        path = f"{work_dir}/predictions_{exp.type_of_model}"
+        write_table(scored.select("game_id", "ATeamID", "Season", exp.label, *pred), path)
+        found.append(read_written(spark, path))
+        if registry and not unseen_runs(configuration(spark, exp), registry.runs()).isEmpty():
+            registry.record(exp.registry_row(spark, *season_score(exp, found[-1])))
+    tr.unpersist()
+    te.unpersist()
+    return found
 
 
 def run_experiment(spark: SparkSession, data: DataFrame, prediction_data: DataFrame, exp: Experiment,
-                   registry_path: str | None, work_dir: str, submission_mode: bool = False) -> dict:
+                   registry: RunRegistry | None, work_dir: str, submission_mode: bool = False,
+                   tuning: DataFrame | None = None) -> dict:
     """Split, tune, refit and predict; record the season score unless in submission mode.
 
+    ``tuning`` gives the candidates' validation metrics where the same data was tuned before.
+
     Returns a dict with ``predictions`` (DataFrame), ``tuning`` (DataFrame), ``best``
     parameters, ``holdout`` metrics of the refit on the initial split, and, when
     recorded, ``score`` and ``measure``.
     """
-    if not submission_mode and registry_path:
-        check_registry(spark, exp, spark.read.parquet(registry_path))
+    if not submission_mode and registry:
+        check_registry(spark, exp, registry.runs())
     key = ["game_id", "ATeamID"] if "game_id" in data.columns else ["ID"]
-    split = _persist(stratified_split(data, "Season", 0.75, 123, key))
-    train_part = split.filter(F.col("split") == "train").drop("split")
-    test_part = split.filter(F.col("split") == "test").drop("split")
-    roles = validation_split(train_part, "Season", 0.8, 234, key)
-    analysis = roles.filter(F.col("role") == "analysis").drop("role")
-    assessment = roles.filter(F.col("role") == "assessment").drop("role")
-    tuning = tune_grid(spark, analysis, assessment, exp, work_dir)
-    best = select_best(tuning, "accuracy" if exp.mode == "classification" else "rmse")
+    train_part, test_part, analysis, assessment = tuning_split(_persist(data), key)
+    tuning = tuning or tune_grid(analysis, assessment, exp, work_dir)
+    best = best_parameters(tuning, exp.mode)
     held = fit_predict(train_part, test_part, exp, best, work_dir, "holdout")
     holdout = _validation_metrics(exp, held.scored)
     held.release()
@@ -285,9 +290,9 @@ def run_experiment(spark: SparkSession, data: DataFrame, prediction_data: DataFr
     if not submission_mode:
         score, measure = season_score(exp, predictions)
         out.update(score=score, measure=measure)
-        if registry_path:
-            append_rows(exp.registry_row(spark, score, measure), registry_path)
-    split.unpersist()
+        if registry:
+            registry.record(exp.registry_row(spark, score, measure))
+    data.unpersist()
     return out
 
 

@@ -9,23 +9,32 @@ model job then learns from the training seasons only.
 from __future__ import annotations
 
 import hashlib
+from functools import reduce
 
-from pyspark.ml.classification import RandomForestClassifier
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tipoff.ml import experiment as ex
 from tipoff.ml.knn import KnnImputer
-from tipoff.ml.models import FEATURES, LABEL, fit_preprocessing, kept_predictors, with_label
-from tipoff.ml.preprocess import CenterScale, MeanImputer, conference_interaction, near_zero_variance_stats
+from tipoff.ml.metrics import compared_models
+from tipoff.ml.models import fit_preprocessing, make_estimator, with_label
+from tipoff.ml.preprocess import (
+    CenterScale,
+    MeanImputer,
+    NearZeroVariance,
+    conference_interaction,
+    near_zero_variance_stats,
+)
 from tipoff.ml.sampling import stratified_split, validation_split
 from tipoff.ml.workflow import is_workflow, load_workflow, save_workflow
 from tipoff.operators import matchups as mu
 from tipoff.operators.games import temporal_split
+from tipoff.operators.registry import earlier_runs
 from tipoff.plans.inputs import FeatureSet, Inputs, input_stamp, written_once
 from tipoff.plans.jobs import FULL_SIDE_COLUMNS
-from tipoff.schemas import SHIPPED_PREDICTORS
+from tipoff.schemas import MARGIN_PREDICTORS, SHIPPED_PREDICTORS
 from tipoff.session import fresh_dir, path_exists, run_dir, shared_dir
+from tipoff.sources.runs import RunRegistry
 from tipoff.sources.tables import table_path
 from tipoff.streaming.scoring import run_scoring_stream
 
@@ -149,32 +158,67 @@ def boosted_regressor(spark: SparkSession, root: str, params: dict | None = None
     return _predict_test(spark, root, "boost_tree", "regression", params or BOOST_PARAMS)
 
 
-def tune_grid(spark: SparkSession, root: str, grid_size: int = 10, family: str = "rand_forest",
+def _candidates(spark: SparkSession, root: str, exp: ex.Experiment) -> DataFrame:
+    """The validation predictions of every candidate of ``exp``, tuned within the training seasons.
+
+    Kept for this application and state of the input folder: jobs that tune the same way share one search.
+    """
+    def search() -> DataFrame:
+        *_, analysis, assessment = ex.tuning_split(_train(materialised_matchups(spark, root)), KEY)
+        work = work_dir(spark, "tuning")
+        return ex.tuning_predictions(ex.prepare(analysis, assessment, exp, work, "tune"), exp, f"{work}/candidates")
+
+    searched = (exp.type_of_model, exp.mode, exp.predictors, exp.grid_size, exp.seed, exp.ranges)
+    return _once(spark, root, f"candidates_{hashlib.sha1(repr(searched).encode()).hexdigest()[:16]}", search)
+
+
+def tune_grid(spark: SparkSession, root: str, grid_size: int = 100, family: str = "rand_forest",
               mode: str = "classification") -> DataFrame:
     """Validation metrics of a space-filling candidate sample, tuned as an experiment would."""
-    mf = materialised_matchups(spark, root)
-    train = _train(mf)
-    split = stratified_split(train, "Season", 0.75, 123, KEY)
-    roles = validation_split(split.filter(F.col("split") == "train").drop("split"), "Season", 0.8, 234, KEY)
     exp = ex.Experiment(type_of_model=family, mode=mode, grid_size=grid_size)
-    return ex.tune_grid(spark, roles.filter(F.col("role") == "analysis").drop("role"),
-                        roles.filter(F.col("role") == "assessment").drop("role"), exp,
-                        work_dir(spark, "tune_grid"))
+    return ex.candidate_metrics(_candidates(spark, root, exp), mode)
+
+
+TUNING_COLUMNS = ["candidate", "game_id", "ATeamID", "Season", "mtry", "min_n", "trees", "win", "pred_win", "pred_class"]
+
+
+def tuning_predictions(spark: SparkSession, root: str, grid_size: int = 100) -> DataFrame:
+    """Every forest candidate's win predictions for the validation rows, to compare candidates by any measure."""
+    return _candidates(spark, root, ex.Experiment(grid_size=grid_size)).select(*TUNING_COLUMNS)
+
+
+def _tuned_backtest(spark: SparkSession, root: str, exps: list[ex.Experiment], registry: str | None) -> list[DataFrame]:
+    """Refit each experiment's best candidate on all training seasons, predict the test seasons and record the score."""
+    mf = materialised_matchups(spark, root)
+    tuned = [(e, ex.best_parameters(ex.candidate_metrics(_candidates(spark, root, e), e.mode), e.mode)) for e in exps]
+    return ex.backtest(spark, _train(mf), mf.filter(F.col("split") == "Test"), tuned, work_dir(spark, "backtest"),
+                       run_registry(spark, root, registry))
+
+
+def compare_models(spark: SparkSession, root: str, grid_size: int = 100, registry: str | None = None) -> DataFrame:
+    """Tune all model families on the training seasons and compare their season log loss on the test seasons."""
+    exps = [ex.Experiment(type_of_model=f, grid_size=grid_size, notes="comparison of model families")
+            for f in ("rand_forest", "logistic_reg", "boost_tree")]
+    found = _tuned_backtest(spark, root, exps, registry)
+    labelled = [p.withColumn("type_of_model", F.lit(e.type_of_model)) for e, p in zip(exps, found)]
+    return compared_models(reduce(DataFrame.unionByName, labelled))
+
+
+def margin_model(spark: SparkSession, root: str, grid_size: int = 100, registry: str | None = None) -> DataFrame:
+    """Tune a forest for the margin on its own predictors and predict every matchup of the test seasons."""
+    exp = ex.Experiment(mode="regression", predictors=MARGIN_PREDICTORS, grid_size=grid_size, notes="margin model")
+    return _tuned_backtest(spark, root, [exp], registry)[0].select(*KEY, "Season", "win_by", "pred")
 
 
 def feature_importance(spark: SparkSession, root: str, params: dict | None = None) -> DataFrame:
-    """Impurity importance of a random forest fitted on every labelled matchup."""
+    """Impurity importance of a random forest fitted on every labelled matchup, for the predictors that vary in training."""
     mf = materialised_matchups(spark, root)
-    prep = fit_preprocessing(mf, SHIPPED_PREDICTORS, f"{work_dir(spark, 'importance')}/donors")
-    kept = kept_predictors(prep)
-    data = with_label(prep.transform(mf), "classification")
-    p = dict(FOREST_PARAMS, **(params or {}))
-    rf = RandomForestClassifier(featuresCol=FEATURES, labelCol=LABEL, numTrees=p["trees"],
-                                featureSubsetStrategy=str(min(p["mtry"], len(kept))),
-                                minInstancesPerNode=p["min_n"], maxDepth=12, seed=345)
-    model = rf.fit(data)
-    imp = model.featureImportances.toArray().tolist()
-    return spark.createDataFrame([(c, float(v)) for c, v in zip(kept, imp)], "predictor string, importance double")
+    varied = NearZeroVariance(inputCols=SHIPPED_PREDICTORS).fit(_train(mf))
+    kept = varied.kept()
+    prep = fit_preprocessing(mf, SHIPPED_PREDICTORS, f"{work_dir(spark, 'importance')}/donors", varied=varied)
+    forest = make_estimator("rand_forest", "classification", dict(FOREST_PARAMS, **(params or {})), len(kept))
+    importance = forest.fit(with_label(prep.transform(mf), "classification")).featureImportances.toArray().tolist()
+    return spark.createDataFrame(list(zip(kept, importance)), "predictor string, importance double")
 
 
 # --- scoring a stream with a saved model ---------------------------------------
@@ -215,19 +259,13 @@ def score_matchup_stream(spark: SparkSession, root: str, out_dir: str | None = N
 
 # --- experiments --------------------------------------------------------------
 
-def registry_path(spark: SparkSession, root: str, runs: DataFrame, registry: str | None = None) -> str:
-    """The append-only registry: ``registry`` if named, which lasts over applications, else one of this application.
+def run_registry(spark: SparkSession, root: str, path: str | None = None) -> RunRegistry:
+    """The runs of the input folder's ``runs`` table and those recorded since, at ``path`` or in the shared folder.
 
-    A registry that does not exist yet begins with the input ``runs`` table. Its first write must have
-    finished; one without Spark's success mark raises an error instead of passing for complete.
+    It outlives the application, so that later ones know what was run.
     """
-    tag = hashlib.sha1(root.encode()).hexdigest()[:12]
-    path = registry or f"{run_dir(spark)}/registry/{tag}"
-    if not path_exists(spark, path):
-        runs.write.mode("errorifexists").parquet(path)
-    elif not path_exists(spark, f"{path}/_SUCCESS"):
-        raise ValueError(f"the registry at {path} was never completely written")
-    return path
+    tag = hashlib.sha1(root.rstrip("/").encode()).hexdigest()[:12]
+    return RunRegistry(spark, path or f"{shared_dir(spark)}/registry/{tag}", Inputs(spark, root).runs)
 
 
 def evaluate_experiment(spark: SparkSession, root: str, exp: ex.Experiment | None = None,
@@ -235,24 +273,20 @@ def evaluate_experiment(spark: SparkSession, root: str, exp: ex.Experiment | Non
     """Run one experiment on the training seasons, predict the test seasons and record the score.
 
     Returns the registry rows of this configuration: the new one, or the earlier
-    ones when the configuration was already run (then nothing is refitted). ``registry`` names
-    a registry table that outlives this application.
+    ones when the configuration was already run (then nothing is refitted).
     """
-    exp = exp or ex.Experiment(grid_size=10, notes="backtest: forest on shipped predictors")
-    runs = Inputs(spark, root).runs
-    reg = registry_path(spark, root, runs, registry)
+    exp = exp or ex.Experiment(notes="backtest: forest on shipped predictors")
+    runs = run_registry(spark, root, registry)
     mf = materialised_matchups(spark, root)
-    cfg = exp.registry_row(spark, None, "").select("type_of_model", "mode", "regression_formula",
-                                                   "grid_size", "notes")
-    from tipoff.operators.registry import earlier_runs
-
     try:
-        res = ex.run_experiment(spark, _train(mf), mf.filter(F.col("split") == "Test"), exp, reg,
-                                work_dir(spark, "evaluate"))
+        ex.check_registry(spark, exp, runs.runs())
+        tuning = ex.candidate_metrics(_candidates(spark, root, exp), exp.mode)
+        res = ex.run_experiment(spark, _train(mf), mf.filter(F.col("split") == "Test"), exp, runs,
+                                work_dir(spark, "evaluate"), tuning=tuning)
         res["fitted"].release()
-    except ex.AlreadyRun:
-        pass
-    return earlier_runs(cfg, spark.read.parquet(reg))
+    except ex.AlreadyRun as found:
+        return found.earlier
+    return earlier_runs(ex.configuration(spark, exp), runs.runs())
 
 
 def score_tournament(spark: SparkSession, root: str, grid_size: int = 100, out_dir: str | None = None) -> DataFrame:
