@@ -1,13 +1,16 @@
 """Streams: a restart from the checkpoint never counts a game or scores a matchup twice."""
 
+import random
 from collections import defaultdict
 
 from tipoff.ml.workflow import is_workflow, load_workflow
 from tipoff.operators.matchups import ALL_TEAM_COLUMNS
+from tipoff.operators.records import running_records
 from tipoff.plans import model_jobs
 from tipoff.plans.inputs import FeatureSet, Inputs
 from tipoff.plans.jobs import FULL_SIDE_COLUMNS
 from tipoff.schemas import GAMES, MATCHUP_IDS
+from tipoff.streaming.records import run_records_stream
 from tipoff.streaming.scoring import run_scoring_stream
 from tipoff.streaming.standings import run_standings_stream
 
@@ -55,6 +58,24 @@ def test_restart_does_not_count_a_game_twice(spark, tmp_path):
     assert all(v[0] == v[1] + v[2] for v in got.values())
 
 
+def test_late_games_correct_the_records_delivered_before(spark, tmp_path):
+    """Any order and division of the games, repeats included, ends in the batch job's records."""
+    r = random.Random(4)
+    games = []
+    for i in range(60):
+        w, lo = r.sample(range(1, 7), 2)
+        games.append(_game(i, 2019 + i % 2, r.randrange(1, 12), w, 70, lo, 60))
+    want = sorted(map(tuple, running_records(spark.createDataFrame(games, GAMES)).collect()))
+    for attempt, parts in enumerate((1, 3)):
+        base = str(tmp_path / str(attempt))
+        r.shuffle(games)
+        for part in range(parts):
+            some = games[part::parts] + games[:5]
+            spark.createDataFrame(some, GAMES).coalesce(1).write.parquet(f"{base}/games/part={part}")
+            got = run_records_stream(spark, f"{base}/games", f"{base}/table", f"{base}/checkpoint")
+        assert sorted(map(tuple, got.collect())) == want
+
+
 def test_a_saved_model_scores_each_arriving_matchup_once(spark, tmp_path):
     """Scores are the same for any arrival, and a restart with the saved model scores new ids only."""
     root, out, alone = data_dir("sf0.001"), str(tmp_path / "out"), str(tmp_path / "alone")

@@ -1,10 +1,7 @@
 """Season-to-date records, quality wins and opponent-tier counts.
 
-Running records are computed without placing a whole team-season in one
-window partition: games are first counted per (team, day, result) bucket, the
-running totals are taken over those buckets (at most two per day, so a window
-partition is bounded by the season's length whatever the data volume), and each
-game then adds its position inside its bucket.
+A team plays a few dozen games a season however many teams there are, so running
+totals are plain windows over a team-season.
 """
 
 from __future__ import annotations
@@ -21,26 +18,12 @@ def _running(log: DataFrame, team: str, won: Column, prefix: str) -> DataFrame:
     Order within a team-season: DayNum, then rows with ``win`` = 1 first, then game_id.
     ``won`` says whether ``team`` won the row's game (a function of ``win`` only).
     """
-    bucket = ["Season", team, "DayNum", "win"]
-    counts = (log.groupBy(*bucket)
-              .agg(F.count(F.lit(1)).alias("_n"), F.sum(won.cast("long")).alias("_w")))
-    before = (Window.partitionBy("Season", team).orderBy(F.col("DayNum"), F.col("win").desc())
-              .rowsBetween(Window.unboundedPreceding, -1))
-    offsets = counts.select(
-        *bucket,
-        F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_prior_n"),
-        F.coalesce(F.sum("_w").over(before), F.lit(0)).alias("_prior_w"),
-    )
-    within = Window.partitionBy(*bucket).orderBy("game_id")
-    k = F.row_number().over(within).cast("long")
-    games = F.col("_prior_n") + k
-    wins = F.col("_prior_w") + k * won.cast("long")
-    return (log.join(offsets, bucket, "inner")
-            .withColumn(f"{prefix}_games", games)
-            .withColumn(f"{prefix}_wins", wins)
-            .withColumn(f"{prefix}_losses", F.col(f"{prefix}_games") - F.col(f"{prefix}_wins"))
-            .withColumn(f"{prefix}_win_rate", F.col(f"{prefix}_wins") / F.col(f"{prefix}_games"))
-            .drop("_prior_n", "_prior_w"))
+    season = (Window.partitionBy("Season", team).orderBy("DayNum", F.col("win").desc(), "game_id")
+              .rowsBetween(Window.unboundedPreceding, 0))
+    games, wins = F.count("*").over(season), F.sum(won.cast("long")).over(season)
+    return (log.withColumns({f"{prefix}_games": games, f"{prefix}_wins": wins})
+            .withColumns({f"{prefix}_losses": F.col(f"{prefix}_games") - F.col(f"{prefix}_wins"),
+                          f"{prefix}_win_rate": F.col(f"{prefix}_wins") / F.col(f"{prefix}_games")}))
 
 
 def running_records(games: DataFrame, dedupe: bool = True) -> DataFrame:

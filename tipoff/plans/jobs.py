@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tipoff.operators import adjusted, game_day
 from tipoff.operators import conferences as conf_ops
 from tipoff.operators import form as form_ops
 from tipoff.operators import games as game_ops
@@ -24,6 +25,7 @@ from tipoff.schemas import RANK_SYSTEMS
 from tipoff.session import fresh_dir
 from tipoff.sources import ingest
 from tipoff.sources.sinks import read_written, write_table
+from tipoff.sources.tables import table_path
 
 
 def _inputs(spark: SparkSession, root: str) -> Inputs:
@@ -124,6 +126,36 @@ def running_records(spark: SparkSession, root: str) -> DataFrame:
     return rec_ops.running_records(_inputs(spark, root).regular_games)
 
 
+def live_running_records(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Stream the regular-season games and return both teams' records on every game, late games included.
+
+    With ``out_dir`` a later call goes on from its checkpoint and takes in new files only.
+    """
+    from tipoff.streaming.records import run_records_stream
+
+    base = _out(spark, out_dir, "live_running_records")
+    return run_records_stream(spark, table_path(root, "regular_games"), f"{base}/table", f"{base}/checkpoint")
+
+
+def build_game_day_matchups(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Write the matchups of all regular-season games with what was known before each, and return them."""
+    inp = _inputs(spark, root)
+    path = _out(spark, out_dir, "game_day_matchups")
+    write_table(game_day.game_day_matchups(inp.regular_games, inp.ordinals), path)
+    return read_written(spark, path)
+
+
+def ranking_system_accuracy(spark: SparkSession, root: str) -> DataFrame:
+    """How often each ranking system's better-ranked team wins."""
+    inp = _inputs(spark, root)
+    return game_day.ranking_system_accuracy(inp.regular_games, inp.tourney_games, inp.ordinals)
+
+
+def adjusted_efficiency(spark: SparkSession, root: str) -> DataFrame:
+    """Each team's offence and defence per possession, adjusted for its opponents."""
+    return adjusted.adjusted_efficiency(_inputs(spark, root).regular_games)
+
+
 def quality_wins(spark: SparkSession, root: str) -> DataFrame:
     return rec_ops.quality_wins(_inputs(spark, root).regular_games)
 
