@@ -2,6 +2,7 @@
 
 A test item of ``n`` words may occur with up to ``n // 5 - 1`` word edits. It is cut into one
 piece more than that, so that in any such occurrence at least one piece of five words is unchanged.
+An item of fewer than five words is its own only piece and allows no edit.
 Exact hits of pieces name the places to look at, and Myers' bit-parallel algorithm computes
 the edit distance there.
 """
@@ -17,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tipoff.llm.storage import table
-from tipoff.llm.text_hashing import SHINGLE_WORDS, runs_of_five, slices, words
+from tipoff.llm.text_hashing import SHINGLE_WORDS, Words, runs_of_five, slices, words
 
 # Test items are sent to the tasks in blocks of about this size.
 BLOCK_BYTES = 16 << 20
@@ -59,6 +60,7 @@ class Items:
     pieces: np.ndarray
     item: np.ndarray
     offset: np.ndarray
+    short: dict[int, dict[int, list[int]]]  # items of fewer than five words, by their length and hash
 
     @classmethod
     def of(cls, ids: list[int | None], texts: list[str | None]) -> Items:
@@ -69,7 +71,23 @@ class Items:
                  for at in [k * (b - a) // ((b - a) // SHINGLE_WORDS)]]
         found.sort()
         pieces, item, offset = (np.array([f[k] for f in found], t) for k, t in enumerate(("u8", "i8", "i8")))
-        return cls(ids, [w.hash[a:b].tolist() for a, b in zip(w.first[:-1], w.first[1:])], pieces, item, offset)
+        short: dict[int, dict[int, list[int]]] = {}
+        for size in range(1, SHINGLE_WORDS):
+            whole = runs_of_five(w, size)[0]
+            for i in np.flatnonzero(w.counts == size).tolist():
+                short.setdefault(size, {}).setdefault(int(whole[w.first[i]]), []).append(i)
+        return cls(ids, [w.hash[a:b].tolist() for a, b in zip(w.first[:-1], w.first[1:])], pieces, item, offset, short)
+
+    def short_matches(self, w: Words) -> Iterator[tuple[int, int, int, int]]:
+        """The first occurrence of each short item in each text: text, item, first word and end."""
+        for size, items in self.short.items():
+            runs, whole = runs_of_five(w, size)
+            at = np.flatnonzero(whole & np.isin(runs, np.array(list(items), np.uint64)))
+            seen = set()
+            for doc, place in zip((np.searchsorted(w.first, at, "right") - 1).tolist(), at.tolist()):
+                if (doc, key := int(runs[place])) not in seen:
+                    seen.add((doc, key))
+                    yield from ((doc, item, place, place + size) for item in items[key])
 
     def places(self, runs: np.ndarray, whole: np.ndarray) -> Iterator[tuple[int, int, int]]:
         """Every hit of a piece: position in the text, item and the piece's offset in the item."""
@@ -102,6 +120,8 @@ def _searcher(items: Items):
             for part in slices(batch, "text"):
                 w = words(part.column("text"), punctuation=False)
                 found: dict[tuple[int, int], tuple] = {}
+                for doc, item, first, last in items.short_matches(w):
+                    found[doc, item] = (0, first, last)
                 places: dict[tuple[int, int], set[tuple[int, int]]] = {}
                 for at, item, offset in items.places(*runs_of_five(w)):
                     doc = int(np.searchsorted(w.first, at, "right")) - 1
@@ -143,7 +163,7 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     from 0, end exclusive) and ``passage`` (the text there). Case, white space and ASCII punctuation do not count.
 
     Documents are read once and never shuffled; the items go to the tasks in blocks of bounded size.
-    Items of fewer than five words, null and empty texts match nothing. Repeated items and documents match
+    Items of fewer than five words match word for word only; null and empty texts match nothing. Repeated items and documents match
     each on their own. Null ids are returned as they are, and other columns are ignored.
     """
     items = benchmark.select("item_id", "text").filter("text is not null")

@@ -17,11 +17,13 @@ from tipoff.llm.storage import kept, table
 
 # Tokens in a block: what one step of a pass orders and takes together.
 BLOCK_TOKENS = 200_000
+MOST_EXPONENT = 64.0
 
 
 def tempered(shares: dict, exponent: float) -> dict:
     """Normalised weights after raising the shares to ``exponent``."""
-    raised = {k: v**exponent for k, v in shares.items() if v > 0}
+    largest = max(shares.values(), default=1)
+    raised = {k: (v / largest) ** exponent for k, v in shares.items() if v > 0}
     total = sum(raised.values())
     return {k: v / total for k, v in raised.items()}
 
@@ -38,20 +40,41 @@ def repeats(shares: dict, weights: dict) -> dict:
 
 
 def find_exponent(shares: dict, target_entropy: float | None = None, most_repeats: float | None = None) -> float:
-    """Smallest exponent from 0 to 1 within the limits: entropy at most ``target_entropy``, no source read
-    more than ``most_repeats`` times. Both fall as the exponent grows, so bisection finds it."""
+    """Smallest exponent from 0 on within the limits: entropy at most ``target_entropy``, no source read
+    more than ``most_repeats`` times. Above 1, large sources weigh more than their share.
+
+    Raises ``ValueError`` if no exponent is within the limits: the entropy can't fall below that of equal largest
+    sources, and above 1 it falls only by reading large sources more often.
+    """
     def fits(exponent: float) -> bool:
         weights = tempered(shares, exponent)
-        return ((target_entropy is None or entropy(weights) <= target_entropy)
-                and (most_repeats is None or max(repeats(shares, weights).values()) <= most_repeats))
-
-    low, high = 0.0, 1.0
-    if not shares or fits(low):
-        return low
-    for _ in range(60):
-        middle = (low + high) / 2
-        low, high = (low, middle) if fits(middle) else (middle, high)
-    return high
+        return target_entropy is None or entropy(weights) <= target_entropy
+
+    def rare(exponent: float) -> bool:
+        return most_repeats is None or max(repeats(shares, tempered(shares, exponent)).values()) <= most_repeats
+
+    def smallest(ok, low: float, high: float) -> float:
+        if ok(low):
+            return low
+        for _ in range(60):
+            middle = (low + high) / 2
+            low, high = (low, middle) if ok(middle) else (middle, high)
+        return high
+
+    if not shares:
+        return 0.0
+    # Entropy falls with the exponent. Repeats fall up to 1, where every source is read once, and grow after it.
+    highest = 1.0
+    while not fits(highest) and highest < MOST_EXPONENT:
+        highest *= 2
+    if not fits(highest):
+        raise ValueError(f"no weights by temperature have an entropy of {target_entropy} or less")
+    found = smallest(fits, 0.0, highest)
+    if found < 1:
+        found = max(found, smallest(rare, 0.0, 1.0))
+    if not rare(found):
+        raise ValueError(f"an entropy of {target_entropy} needs sources read more than {most_repeats} times")
+    return found
 
 
 def mix_sources(docs: DataFrame, target_entropy: float | None = None, most_repeats: float | None = 2.0,

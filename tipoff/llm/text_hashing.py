@@ -127,15 +127,15 @@ def words(texts: pa.Array, punctuation: bool = True) -> Words:
     return Words(hashes, start, end, np.searchsorted(start, offsets), offsets[:-1], running)
 
 
-def runs_of_five(w: Words) -> tuple[np.ndarray, np.ndarray]:
-    """For each word, the hash of it and the next four in its text, and whether there are four."""
+def runs_of_five(w: Words, size: int = SHINGLE_WORDS) -> tuple[np.ndarray, np.ndarray]:
+    """For each word, the hash of it and the next four in its text, and whether there are four; or of a shorter ``size``."""
     n = len(w.hash)
     last = np.repeat(w.first[1:], w.counts)
     at = np.arange(n)
     total = np.zeros(n, np.uint64)
-    for k, place in enumerate(_PLACES[:n]):
+    for k, place in enumerate(_PLACES[: min(n, size)]):
         total[: n - k] += np.where(at[: n - k] + k < last[: n - k], w.hash[k:] * place, np.uint64(0))
-    return mix(total), at + SHINGLE_WORDS <= last
+    return mix(total), at + size <= last
 
 
 def shingles(w: Words) -> tuple[np.ndarray, np.ndarray]:

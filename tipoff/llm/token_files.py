@@ -124,9 +124,12 @@ def _writer(folder: str, tokenizer_file: str, kind: str, end_id: int):
     return write
 
 
-def write_token_files(docs: DataFrame, tokenizer_file: str, folder: str, end_id: int) -> DataFrame:
+def write_token_files(docs: DataFrame, tokenizer_file: str, folder: str, end_id: int,
+                      shuffle_seed: int | None = None) -> DataFrame:
     """Encode ``doc_id`` and ``text`` into token files under ``folder``, in ascending order of ``doc_id``.
 
+    With ``shuffle_seed`` documents come in a random order instead, so that copies of one stand far apart.
+
     ``tokenizer_file`` is a ``tokenizers`` JSON file that every executor can read; ``end_id`` is appended to
     each document. Returns the parts table: ``part``, ``name``, ``n_docs``, ``n_tokens``, ``base``, ``kind``.
 
@@ -136,7 +139,12 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, folder: str, end_id:
     """
     kind = _id_type(tokenizer_file).str
     order = ["doc_id", F.xxhash64("text")]
-    rows = docs.select("doc_id", "text").repartitionByRange(*order).sortWithinPartitions(*order)
+    rows = docs.select("doc_id", "text")
+    if shuffle_seed is not None:
+        # A row's place in the stored table tells copies apart, and is the same when a task runs again.
+        rows = rows.withColumn("place", F.xxhash64(F.lit(shuffle_seed), "doc_id", F.monotonically_increasing_id()))
+        order = ["place", *order]
+    rows = rows.repartitionByRange(*order).sortWithinPartitions(*order)
     parts = kept(rows.mapInArrow(_writer(folder, tokenizer_file, kind, end_id),
                                  "part int, name string, n_docs long, n_tokens long"), "parts")
     # One row per file: the running sum of their sizes is small however large the corpus is.
@@ -197,11 +205,12 @@ def _one_task_each(parts: DataFrame) -> DataFrame:
     return parts.repartition(max(1, parts.sparkSession.sparkContext.defaultParallelism), "part")
 
 
-def encode_documents(docs: DataFrame, tokenizer_file: str | None = None, end_id: int = END_ID) -> DataFrame:
+def encode_documents(docs: DataFrame, tokenizer_file: str | None = None, end_id: int = END_ID,
+                     shuffle_seed: int | None = None) -> DataFrame:
     """Write ``docs`` to token files in the shared folder and return each document's digest, read from them."""
     tokenizer_file = tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY)
     folder = fresh_dir(docs.sparkSession, "tokens")
-    return document_digests(write_token_files(docs, tokenizer_file, folder, end_id), folder)
+    return document_digests(write_token_files(docs, tokenizer_file, folder, end_id, shuffle_seed), folder)
 
 
 def token_file_digests(spark: SparkSession, folder: str) -> DataFrame:
