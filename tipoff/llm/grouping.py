@@ -30,11 +30,12 @@ def _pairs(joined: DataFrame) -> DataFrame:
                          F.greatest("x.content", "y.content").alias("b")).distinct()
 
 
-def linked_groups(tables: DataFrame, confirm: Callable[[DataFrame], DataFrame], near: Column) -> DataFrame:
+def linked_groups(tables: DataFrame, facts: DataFrame, confirm: Callable[[DataFrame], DataFrame], near: Column) -> DataFrame:
     """Group the items of hash tables: rows ``(node, root)`` for every item with a link.
 
-    ``tables`` has ``key``, ``content`` and columns that ``near``, a condition on rows ``x`` and ``y``, uses to rule
-    pairs out early. ``confirm`` gets pairs ``(a, b)`` and returns those that are similar.
+    ``tables`` has ``key`` and ``content``. ``facts`` has a row per ``content`` with the columns that ``near``, a
+    condition on rows ``x`` and ``y``, uses to rule pairs out early; they join distinct pairs, not every entry of the tables.
+    ``confirm`` gets pairs ``(a, b)`` and returns those that are similar.
 
     Each bucket first links its members to one of them. Members that are still in another component than most of
     their bucket then meet several members of that component, and those left after that are compared with the whole
@@ -42,25 +43,26 @@ def linked_groups(tables: DataFrame, confirm: Callable[[DataFrame], DataFrame],
     yet is compared.
     """
     # Sixteen orders of preference over the tables, so that a member whose link to one leader fails meets others.
-    others = [c for c in tables.columns if c != "key"]
-    leader = F.min_by(F.struct(*others), F.xxhash64("content", F.pmod("key", F.lit(16))))
-    leaders = tables.groupBy("key").agg(leader.alias("leader")).select("key", "leader.*")
+    leader = F.min_by("content", F.xxhash64("content", F.pmod("key", F.lit(16))))
+    leaders = tables.groupBy("key").agg(leader.alias("content"))
     same_key = F.col("x.key") == F.col("y.key")
-    to_leader = tables.alias("x").join(leaders.alias("y"),
-                                       same_key & (F.col("x.content") != F.col("y.content")) & near)
-    links = kept(confirm(_pairs(to_leader)), "links")
+    pairs = _pairs(tables.alias("x").join(leaders.alias("y"), same_key & (F.col("x.content") != F.col("y.content"))))
+    likely = (pairs.join(facts.alias("x"), F.col("a") == F.col("x.content"))
+              .join(facts.alias("y"), F.col("b") == F.col("y.content")).filter(near).select("a", "b"))
+    links = kept(confirm(likely), "links")
     roots = components(links)
 
-    rooted = _mixed(tables, roots)
+    rooted = _mixed(tables, roots, facts)
+    others = [c for c in rooted.columns if c not in ("key", "most")]
     slot = F.pmod(F.xxhash64("key", "content"), F.lit(LEADERS))
     leaders = (rooted.filter("root = most").groupBy("key", slot.alias("slot"))
-               .agg(F.min_by(F.struct(*others, "root"), F.xxhash64("content")).alias("leader")).select("key", "leader.*"))
+               .agg(F.min_by(F.struct(*others), F.xxhash64("content")).alias("leader")).select("key", "leader.*"))
     strays = rooted.filter("root <> most").alias("x")
     more = kept(confirm(_pairs(strays.join(leaders.alias("y"), same_key & near))), "links")
     if not more.isEmpty():
         links = kept(links.union(more), "links")
         roots = components(links)
-        rooted = _mixed(tables, roots)
+        rooted = _mixed(tables, roots, facts)
 
     once = (F.col("y.root") == F.col("y.most")) | (F.col("x.content") < F.col("y.content"))
     across = rooted.filter("root <> most").alias("x").join(
@@ -69,10 +71,11 @@ def linked_groups(tables: DataFrame, confirm: Callable[[DataFrame], DataFrame],
     return roots if more.isEmpty() else components(links.union(more))
 
 
-def _mixed(tables: DataFrame, roots: DataFrame) -> DataFrame:
-    """The rows of buckets with several components, with each row's ``root`` and the bucket's most frequent one."""
+def _mixed(tables: DataFrame, roots: DataFrame, facts: DataFrame) -> DataFrame:
+    """The rows of buckets with several components and their ``facts``, with each row's ``root`` and the bucket's most
+    frequent one."""
     rooted = (tables.join(roots.toDF("content", "root"), "content", "left")
               .withColumn("root", F.coalesce("root", "content")))
     mixed = (rooted.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high"),
                                        F.mode("root").alias("most")).filter("low <> high").select("key", "most"))
-    return kept(rooted.join(mixed, "key"), "mixed")
+    return kept(rooted.join(mixed, "key").join(facts, "content"), "mixed")

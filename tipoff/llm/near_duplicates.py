@@ -87,7 +87,7 @@ def _confirmed(percent: int):
 
 
 def _tables_of(signed: DataFrame) -> DataFrame:
-    """Rows ``(key, content)`` of the hash tables, with size and sketch, without entries that cannot meet another.
+    """Rows ``(key, content)`` of the hash tables, without entries that cannot meet another.
 
     A document can only meet another in table (i, j) if both its group i and its group j
     occur in other documents. Groups that occur once are dropped first, so only
@@ -103,7 +103,7 @@ def _tables_of(signed: DataFrame) -> DataFrame:
     keys = (both.select("content", "group_a", F.explode("second").alias("group_b"))
             .select(F.xxhash64("group_a", "group_b").alias("key"), "content"))
     met = keys.groupBy("key").agg(F.count("*").alias("n")).filter("n > 1").select("key")
-    return keys.join(met, "key").join(signed.select("content", F.col("n_shingles").alias("size"), *SKETCH), "content")
+    return keys.join(met, "key")
 
 
 def _links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -137,7 +137,9 @@ def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
     texts = docs.select("doc_id", "text").join(members, "doc_id")
     sets = kept(texts.select("content", "text").mapInArrow(_shingle_sets, "content binary, shingles binary"), "sets")
 
-    roots = linked_groups(tables, lambda pairs: _links(pairs, sets, percent), near_by_sketch(SKETCH, percent))
+    sketches = kept(contents.join(tables.select("content").distinct(), "content")
+                    .select("content", F.col("n_shingles").alias("size"), *SKETCH), "sketches")
+    roots = linked_groups(tables, sketches, lambda pairs: _links(pairs, sets, percent), near_by_sketch(SKETCH, percent))
 
     named = signed.join(roots.toDF("content", "root"), "content", "left").withColumn(
         "root", F.coalesce("root", "content"))
