@@ -116,17 +116,21 @@ def season_accuracy(df: DataFrame, truth: str = "win", pred: str = "pred_class",
     return per.agg(F.avg("_m").alias("season_accuracy"), F.count(F.lit(1)).alias("n_seasons"))
 
 
+def season_scores(predictions: DataFrame, *by: str) -> DataFrame:
+    """Matchups, log loss and accuracy of win predictions per season, for each value of the columns ``by``."""
+    p = clip(F.col("pred_win").cast("double"), 0.001, 0.999)
+    loss = F.when(F.col("win") == "win", -F.log(p)).otherwise(-F.log(1 - p))
+    return predictions.groupBy(*by, "Season").agg(F.count("*").alias("n_matchups"), F.avg(loss).alias("log_loss"),
+                                                  accuracy_column().alias("accuracy"))
+
+
 def compared_models(predictions: DataFrame, model: str = "type_of_model") -> DataFrame:
     """Season log loss and accuracy of each model's win predictions, and whether its log loss is the lowest.
 
     One row per value of ``model`` with the number of matchups and seasons it predicted; equal losses are all chosen.
     """
-    p = clip(F.col("pred_win").cast("double"), 0.001, 0.999)
-    loss = F.when(F.col("win") == "win", -F.log(p)).otherwise(-F.log(1 - p))
-    per = predictions.groupBy(model, "Season").agg(F.count("*").alias("_n"), F.avg(loss).alias("_loss"),
-                                                   accuracy_column().alias("_accuracy"))
-    scores = per.groupBy(model).agg(
-        F.sum("_n").alias("n_matchups"), F.count("*").alias("n_seasons"),
-        F.avg("_loss").alias("season_log_loss"), F.avg("_accuracy").alias("season_accuracy"))
+    scores = season_scores(predictions, model).groupBy(model).agg(
+        F.sum("n_matchups").alias("n_matchups"), F.count("*").alias("n_seasons"),
+        F.avg("log_loss").alias("season_log_loss"), F.avg("accuracy").alias("season_accuracy"))
     lowest = F.min("season_log_loss").over(Window.partitionBy(F.lit(1)))  # a row per model
     return scores.withColumn("chosen", F.col("season_log_loss") == lowest)

@@ -9,14 +9,15 @@ model job then learns from the training seasons only.
 from __future__ import annotations
 
 import hashlib
-from functools import reduce
+from concurrent.futures import ThreadPoolExecutor
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tipoff.ml import experiment as ex
 from tipoff.ml.knn import KnnImputer
-from tipoff.ml.metrics import compared_models
+from tipoff.ml.metrics import compared_models, season_scores
 from tipoff.ml.models import fit_preprocessing, make_estimator, with_label
 from tipoff.ml.preprocess import (
     CenterScale,
@@ -35,6 +36,7 @@ from tipoff.plans.jobs import FULL_SIDE_COLUMNS
 from tipoff.schemas import MARGIN_PREDICTORS, SHIPPED_PREDICTORS
 from tipoff.session import fresh_dir, path_exists, run_dir, shared_dir
 from tipoff.sources.runs import RunRegistry
+from tipoff.sources.sinks import write_table
 from tipoff.sources.tables import table_path
 from tipoff.streaming.scoring import run_scoring_stream
 
@@ -179,6 +181,7 @@ def tune_grid(spark: SparkSession, root: str, grid_size: int = 100, family: str
     return ex.candidate_metrics(_candidates(spark, root, exp), mode)
 
 
+BACKTEST = "game_id long, ATeamID long, Season long, win string, n_train long, pred_win double, pred_class string"
 TUNING_COLUMNS = ["candidate", "game_id", "ATeamID", "Season", "mtry", "min_n", "trees", "win", "pred_win", "pred_class"]
 
 
@@ -210,6 +213,59 @@ def margin_model(spark: SparkSession, root: str, grid_size: int = 100, registry:
     return _tuned_backtest(spark, root, [exp], registry)[0].select(*KEY, "Season", "win_by", "pred")
 
 
+def _side_by_side(jobs: list, parallelism: int = 4) -> list:
+    """Run jobs that each fit a small model in parallel threads; results in order."""
+    with ThreadPoolExecutor(max_workers=parallelism) as pool:
+        return list(pool.map(lambda job: job(), jobs))
+
+
+def season_backtest(spark: SparkSession, root: str, params: dict | None = None, out_dir: str | None = None) -> DataFrame:
+    """Predict every season's tournament with a forest that learned from earlier seasons only.
+
+    Returns each predicted matchup with the number of rows learned from. The log loss and accuracy of each season are
+    written to ``season_scores`` in ``out_dir``, or in a new folder of this application.
+    """
+    mf = materialised_matchups(spark, root).drop("split")
+    rows = dict(mf.groupBy("Season").count().collect())  # a row per season
+    exp, work = ex.Experiment(), work_dir(spark, "season_backtest")
+
+    def forecast(season: int):
+        earlier = sum(n for s, n in rows.items() if s < season)
+        found = ex.backtest(spark, mf.filter(F.col("Season") < season), mf.filter(F.col("Season") == season),
+                            [(exp, params or FOREST_PARAMS)], f"{work}/{season}")[0]
+        return found.withColumn("n_train", F.lit(earlier).cast("long"))
+
+    forecasts = _side_by_side([partial(forecast, s) for s in sorted(rows)[1:]])
+    if not forecasts:
+        return spark.createDataFrame([], BACKTEST)
+    found = reduce(DataFrame.unionByName, forecasts)
+    write_table(season_scores(found), f"{out_dir.rstrip('/') if out_dir else work}/season_scores")
+    return found.select(*KEY, "Season", "win", "n_train", "pred_win", "pred_class")
+
+
+def feature_ablation(spark: SparkSession, root: str, params: dict | None = None, registry: str | None = None) -> DataFrame:
+    """What each feature is worth: the test seasons' log loss of a forest that does without it.
+
+    A feature is a predictor's values for both teams. ``loss_change`` is the loss without it minus that with all
+    predictors; above 0 the feature helps. Every model goes to the registry with its predictors and loss.
+    """
+    mf = materialised_matchups(spark, root)
+    train, test = _train(mf), mf.filter(F.col("split") == "Test")
+    runs, work = run_registry(spark, root, registry), work_dir(spark, "feature_ablation")
+    features = list(dict.fromkeys(p[:-2] for p in SHIPPED_PREDICTORS))
+
+    def without(feature: str):
+        left = [p for p in SHIPPED_PREDICTORS if p[:-2] != feature]
+        exp = ex.Experiment(predictors=left, grid_size=1, notes="feature ablation")
+        found = ex.backtest(spark, train, test, [(exp, params or FOREST_PARAMS)], f"{work}/{feature}", runs)[0]
+        return feature, len(left), ex.season_score(exp, found)[0]
+
+    losses = _side_by_side([partial(without, f) for f in ["none", *features]])
+    every = losses[0][2]
+    return spark.createDataFrame([(f, n, loss, None if loss is None else loss - every) for f, n, loss in losses],
+                                 "left_out string, n_predictors long, season_log_loss double, loss_change double")
+
+
 def feature_importance(spark: SparkSession, root: str, params: dict | None = None) -> DataFrame:
     """Impurity importance of a random forest fitted on every labelled matchup, for the predictors that vary in training."""
     mf = materialised_matchups(spark, root)
