@@ -4,7 +4,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tipoff.ml import metrics, models
-from tipoff.plans.model_jobs import registry_path
+from tipoff.schemas import RUNS
+from tipoff.sources.runs import RunRegistry
 from tipoff.sources.tables import read_table
 
 
@@ -26,13 +27,15 @@ def test_raw_headers_are_matched_and_missing_columns_raise(spark, tmp_path):
         read_table(spark, f"{tmp_path}/short", "seeds")
 
 
-def test_registry_outlives_the_application(spark, tmp_path):
-    runs = spark.range(2)
-    path = registry_path(spark, "in", runs, f"{tmp_path}/registry")
-    assert registry_path(spark, "in", runs.limit(0), path) == path and spark.read.parquet(path).count() == 2
-    (tmp_path / "half").mkdir()
-    with pytest.raises(ValueError, match="never completely written"):
-        registry_path(spark, "in", runs, f"{tmp_path}/half")
+def test_registry_outlives_the_application_and_ignores_unfinished_runs(spark, tmp_path):
+    run = spark.createDataFrame([("rand_forest", "classification", "win ~ x", 1, None, 0.6, "kaggle")], RUNS)
+    path = f"{tmp_path}/registry"
+    run.union(run).write.parquet(path)  # a registry kept as one table
+    RunRegistry(spark, path).record(run)
+    assert RunRegistry(spark, path).runs().count() == 3 and RunRegistry(spark, path, run).runs().count() == 4
+    run.write.parquet(f"{path}/run-stopped")
+    (tmp_path / "registry/run-stopped/_SUCCESS").unlink()
+    assert RunRegistry(spark, path).runs().count() == 3
 
 
 def test_final_boosted_model_learns_from_every_row(spark, monkeypatch):
