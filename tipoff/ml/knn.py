@@ -4,7 +4,8 @@ For a row with a missing predictor ``p``, donors are training rows (other than t
 row itself) with ``p`` present. The distance to a donor is the mean, over the other
 predictors present in both rows and with a nonzero training range, of
 ``|x - y| / range``. The fill is the mean of ``p`` over the ``k`` nearest donors,
-ties broken by the donor key.
+ties broken by the donor key. Distances count to twelve decimals, so that equal ones
+stay equal in whatever order their parts are summed.
 
 The search is exact and distributed. Incomplete rows are cut into query chunks
 and donors into blocks of bounded size; each (chunk, block) tile is one
@@ -95,7 +96,7 @@ def _tile_topk(cols: list[str], key: list[str], ranges: list[float], k: int):
                 diff = np.where(both, diff, 0.0)
                 n = both.sum(axis=2)
                 with np.errstate(invalid="ignore", divide="ignore"):
-                    dist = np.where(n > 0, diff.sum(axis=2) / np.maximum(n, 1), np.inf)
+                    dist = np.where(n > 0, (diff.sum(axis=2) / np.maximum(n, 1)).round(12), np.inf)
                 same = np.all(qid[rows][:, None, :] == dids[None, :, :], axis=2)
                 dist = np.where(same, np.nan, dist)
                 # Stable: equal distances keep key order; NaN (the row itself) sorts last.

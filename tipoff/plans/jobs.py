@@ -2,7 +2,9 @@
 
 Every function reads the Parquet tables under ``root`` and returns a lazy
 DataFrame; jobs that publish tables write them under ``out_dir`` (by default the
-session's shared checkpoint folder) and return the table as written.
+session's shared checkpoint folder) and return the table as written. A job that runs
+again with the same ``out_dir`` replaces its table by a new version, which
+``tipoff.sources.versions.read_newest`` finds.
 """
 
 from __future__ import annotations
@@ -26,6 +28,7 @@ from tipoff.session import fresh_dir
 from tipoff.sources import ingest
 from tipoff.sources.sinks import read_written, write_table
 from tipoff.sources.tables import table_path
+from tipoff.sources.versions import new_version
 
 
 def _inputs(spark: SparkSession, root: str) -> Inputs:
@@ -39,6 +42,11 @@ def _out(spark: SparkSession, out_dir: str | None, name: str) -> str:
     return fresh_dir(spark, f"tables/{name}")
 
 
+def _version(spark: SparkSession, out_dir: str | None, name: str) -> str:
+    """The folder for this run's version of the published table ``name``."""
+    return new_version(_out(spark, out_dir, name))
+
+
 # --- seeds and rankings -------------------------------------------------------
 
 def parse_seeds(spark: SparkSession, root: str) -> DataFrame:
@@ -140,7 +148,7 @@ def live_running_records(spark: SparkSession, root: str, out_dir: str | None = N
 def build_game_day_matchups(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Write the matchups of all regular-season games with what was known before each, and return them."""
     inp = _inputs(spark, root)
-    path = _out(spark, out_dir, "game_day_matchups")
+    path = _version(spark, out_dir, "game_day_matchups")
     write_table(game_day.game_day_matchups(inp.regular_games, inp.ordinals), path)
     return read_written(spark, path)
 
@@ -200,7 +208,7 @@ def style_clusters(spark: SparkSession, root: str) -> DataFrame:
 def build_team_ratings(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Write the ratings table built from games and ranks, and return it; other jobs take it as ``ratings``."""
     inp = _inputs(spark, root)
-    path = _out(spark, out_dir, "built_ratings")
+    path = _version(spark, out_dir, "built_ratings")
     write_table(rating_ops.build_ratings(inp.regular_games, inp.ordinals), path)
     return read_written(spark, path)
 
@@ -224,7 +232,7 @@ TEAM_FEATURE_OUTPUT = ["Season", "TeamID"] + mu.TEAM_FEATURE_COLUMNS
 def build_team_features(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Write the team-season feature table (all rating and average columns) and return it."""
     fs = FeatureSet(_inputs(spark, root), shared_games=True)
-    path = _out(spark, out_dir, "team_features")
+    path = _version(spark, out_dir, "team_features")
     write_table(mu.team_feature_table(fs.team_features), path, ["Season"])
     written = read_written(spark, path)
     return written.withColumn("Season", written["Season"].cast("long")).select(*TEAM_FEATURE_OUTPUT)
@@ -239,7 +247,7 @@ def build_training_matchups(spark: SparkSession, root: str, out_dir: str | None
     """Write the labelled matchup table, split into Train and Test partitions, and return it."""
     fs = FeatureSet(_inputs(spark, root), shared_games=True)
     table = game_ops.temporal_split(fs.matchup_features(FULL_SIDE_COLUMNS), cutoff)
-    path = _out(spark, out_dir, "training_matchups")
+    path = _version(spark, out_dir, "training_matchups")
     write_table(table, path, ["split"])
     return read_written(spark, path).select(*TRAINING_OUTPUT)
 
@@ -250,7 +258,7 @@ SCORING_OUTPUT = ["ID", "Season", "ATeamID", "BTeamID", "Seed_A", "Seed_B", "avg
 def build_scoring_matchups(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Write the scoring table with every matchup feature column and return it."""
     fs = FeatureSet(_inputs(spark, root), shared_games=True)
-    path = _out(spark, out_dir, "scoring_matchups")
+    path = _version(spark, out_dir, "scoring_matchups")
     write_table(fs.scoring_matchups(FULL_SIDE_COLUMNS), path)
     return read_written(spark, path).select(*SCORING_OUTPUT)
 
@@ -260,19 +268,19 @@ def build_scoring_matchups(spark: SparkSession, root: str, out_dir: str | None =
 def ingest_games(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     inp = _inputs(spark, root)
     return ingest.ingest_games(spark, inp.regular_games, inp.tourney_games,
-                               _out(spark, out_dir, "games"), _out(spark, out_dir, "games_quarantine"))
+                               _version(spark, out_dir, "games"), _version(spark, out_dir, "games_quarantine"))
 
 
 def ingest_rankings(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
-    return ingest.ingest_rankings(spark, _inputs(spark, root).ordinals, _out(spark, out_dir, "rankings"))
+    return ingest.ingest_rankings(spark, _inputs(spark, root).ordinals, _version(spark, out_dir, "rankings"))
 
 
 def ingest_team_ratings(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
-    return ingest.ingest_team_ratings(spark, _inputs(spark, root).team_ratings, _out(spark, out_dir, "team_ratings"))
+    return ingest.ingest_team_ratings(spark, _inputs(spark, root).team_ratings, _version(spark, out_dir, "team_ratings"))
 
 
 def ingest_conferences(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
-    return ingest.ingest_conferences(spark, _inputs(spark, root).conferences, _out(spark, out_dir, "conferences"))
+    return ingest.ingest_conferences(spark, _inputs(spark, root).conferences, _version(spark, out_dir, "conferences"))
 
 
 # --- registry -----------------------------------------------------------------

@@ -38,6 +38,7 @@ from tipoff.session import fresh_dir, path_exists, run_dir, shared_dir
 from tipoff.sources.runs import RunRegistry
 from tipoff.sources.sinks import write_table
 from tipoff.sources.tables import table_path
+from tipoff.sources.versions import new_version
 from tipoff.streaming.scoring import run_scoring_stream
 
 KEY = ["game_id", "ATeamID"]
@@ -116,14 +117,12 @@ def conference_interaction_terms(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stratified_split_rows(spark: SparkSession, root: str) -> DataFrame:
-    fs = FeatureSet(Inputs(spark, root))
-    rows = fs.matchup_features().select(*KEY, "Season")
+    rows = FeatureSet(Inputs(spark, root)).labelled_matchups.select(*KEY, "Season")
     return stratified_split(rows, "Season", 0.75, 123, KEY).select(*KEY, "Season", "split")
 
 
 def validation_split_rows(spark: SparkSession, root: str) -> DataFrame:
-    fs = FeatureSet(Inputs(spark, root))
-    rows = fs.matchup_features().select(*KEY, "Season")
+    rows = FeatureSet(Inputs(spark, root)).labelled_matchups.select(*KEY, "Season")
     train = stratified_split(rows, "Season", 0.75, 123, KEY).filter(F.col("split") == "train").drop("split")
     return validation_split(train, "Season", 0.8, 234, KEY).select(*KEY, "Season", "role")
 
@@ -239,7 +238,7 @@ def season_backtest(spark: SparkSession, root: str, params: dict | None = None,
     if not forecasts:
         return spark.createDataFrame([], BACKTEST)
     found = reduce(DataFrame.unionByName, forecasts)
-    write_table(season_scores(found), f"{out_dir.rstrip('/') if out_dir else work}/season_scores")
+    write_table(season_scores(found), new_version(f"{out_dir.rstrip('/') if out_dir else work}/season_scores"))
     return found.select(*KEY, "Season", "win", "n_train", "pred_win", "pred_class")
 
 

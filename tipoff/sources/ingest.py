@@ -16,6 +16,7 @@ from tipoff.operators.games import clean_loc
 from tipoff.operators.rankings import clean_observations
 from tipoff.operators.ratings import clean_ratings
 from tipoff.schemas import GAMES
+from tipoff.session import fresh_dir
 from tipoff.sources.sinks import read_written, write_table
 
 GAME_COLUMNS = (["game_id", "Season", "DayNum", "phase"]
@@ -29,14 +30,15 @@ def _game_schema() -> T.StructType:
 
 
 def validate_games(regular: DataFrame, tourney: DataFrame) -> DataFrame:
-    """One row per distinct game_id over both phases with a ``_valid`` flag and ``_reason``.
+    """One row per distinct game_id over both phases with the ``_reason`` it is invalid for, if any.
 
+    A game that both inputs hold counts as a regular-season game.
     A game is valid when WScore > LScore, the two teams differ, and the cleaned
     venue is H, A, N or null. ``WLoc_raw`` keeps the venue as received.
     """
     both = (regular.withColumn("phase", F.lit("regular"))
             .unionByName(tourney.withColumn("phase", F.lit("tourney"))))
-    games = both.dropDuplicates(["game_id"])
+    games = both.groupBy("game_id").agg(F.min_by(F.struct(*both.columns), "phase").alias("game")).select("game.*")
     loc = clean_loc(F.col("WLoc"))
     reason = (F.when(F.col("WScore").isNull() | F.col("LScore").isNull(), F.lit("missing score"))
               .when(F.col("WScore") <= F.col("LScore"), F.lit("winner score not above loser score"))
@@ -50,11 +52,11 @@ def ingest_games(spark: SparkSession, regular: DataFrame, tourney: DataFrame, pa
                  quarantine_path: str) -> DataFrame:
     """Publish valid games partitioned by Season and set invalid ones aside.
 
-    The checked table is written once to the quarantine location's staging area
+    The checked table is written once to this application's own folder
     so validation runs once; both outputs are then split from that copy.
     """
     checked = validate_games(regular, tourney)
-    staging = f"{quarantine_path.rstrip('/')}_staging"
+    staging = fresh_dir(spark, "checked_games")
     write_table(checked, staging)
     staged = spark.read.parquet(staging)
     bad = staged.filter(F.col("_reason").isNotNull())
