@@ -2,8 +2,8 @@
 
 Many weak voters look at each document: one for every word beginning that is telling in a sample of labelled
 documents (the lexicon), and a few for patterns of writing. A generative model estimates how often each voter
-fires on toxic and on clean documents, and which voters repeat each other, and turns their votes into a
-probability. A linear classifier is trained on these probabilities and scores every document.
+fires on toxic and on clean documents, and which voters fire together, and turns their votes into a
+probability. A linear classifier is trained on these probabilities alone and scores every document.
 """
 
 from __future__ import annotations
@@ -58,32 +58,43 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
 
 
-def label_model(votes: np.ndarray, labels: np.ndarray, rounds: int = 10) -> np.ndarray:
+def calibrated(evidence: np.ndarray, labels: np.ndarray) -> np.ndarray:
+    """Turn evidence into probabilities by the scale and offset that suit the known ``labels`` (1, 0 or -1) best."""
+    known = labels >= 0
+    x = (evidence - evidence[known].mean()) / (evidence[known].std() + 1e-9)
+    sizes = [(labels == 0).sum(), (labels == 1).sum()]
+    # Targets just inside 0 and 1 keep the scale finite where the evidence parts the classes completely.
+    y = np.where(labels[known] == 1, (sizes[1] + 1) / (sizes[1] + 2), 1 / (sizes[0] + 2))
+    columns, line = np.stack([x[known], np.ones(known.sum())], 1), np.zeros(2)
+    for _ in range(50):
+        p = _sigmoid(columns @ line)
+        bend = columns.T @ (columns * (p * (1 - p))[:, None]) + 1e-6 * np.eye(2)
+        line -= np.clip(np.linalg.solve(bend, columns.T @ (p - y)), -2, 2)
+    return _sigmoid(x * line[0] + line[1])
+
+
+def label_model(votes: np.ndarray, labels: np.ndarray, rounds: int = 5) -> np.ndarray:
     """Probability of each row being toxic, from binary votes (rows x voters) and partly known labels.
 
-    ``labels`` is 1, 0 or -1 (unknown). Expectation maximisation alternates between the firing rates of each voter
-    on both classes and the rows' probabilities; known rows count with their labels. Voters that fire on the
-    same toxic rows carry one piece of evidence between them, so each one's evidence is divided by its summed
-    correlation with all voters.
+    ``labels`` is 1, 0 or -1 (unknown). The model describes both classes by how often each voter fires and by the
+    covariance of the voters within a class, so voters that repeat each other carry their evidence once. Known labels
+    seed the estimates and calibrate the evidence; expectation maximisation adds the unknown rows. Every
+    row's result, known or not, is what its votes say.
     """
     known = labels >= 0
-    share = labels[known].mean() if known.any() else 0.5
-    p = np.where(known, labels, share).astype(float)
-    votes = votes.astype(np.float32)
-    for turn in range(rounds):
-        rate = [((q @ votes) + 0.1) / (q.sum() + 1) for q in (p, 1 - p)]
-        if turn < 2:  # correlations hardly move once the first unknown rows have probabilities
-            centred = ((votes - rate[0]) * np.sqrt(p)[:, None]).astype(np.float32)
-            spread = np.sqrt((centred**2).sum(0)) + 1e-6
-            alike = np.clip((centred.T @ centred) / spread[:, None] / spread, 0, 1).sum(1)
-        fires = np.log(rate[0] / rate[1]) / np.maximum(alike, 1)
-        silent = np.log((1 - rate[0]).clip(1e-6) / (1 - rate[1]).clip(1e-6)) / np.maximum(alike, 1)
-        evidence = votes @ (fires - silent) + silent.sum() + np.log((p.mean() + 1e-6) / (1 - p.mean() + 1e-6))
-        new = np.where(known, labels, _sigmoid(evidence))
-        if np.abs(new - p).max() < 1e-3:
+    p = np.where(known, labels, labels[known].mean()).astype(float)
+    votes = votes.astype(float)
+    for _ in range(rounds):
+        toxic, clean = (((q @ votes) + 0.05) / (q.sum() + 1) for q in (p, 1 - p))
+        shared = (votes.T @ votes - p.sum() * np.outer(toxic, toxic) - (1 - p).sum() * np.outer(clean, clean)) / len(votes)
+        # Few rows show false correlations: each voter's own variance counts twice.
+        shared[np.diag_indices(len(shared))] += np.diag(shared).clip(1e-6) + 1e-6
+        found = calibrated(votes @ np.linalg.solve(shared, toxic - clean), labels)
+        new = np.where(known, labels, found)
+        if np.abs(new - p).max() < 1e-2:
             break
         p = new
-    return np.where(known, 0.1 * _sigmoid(evidence) + 0.9 * labels, _sigmoid(evidence))
+    return found
 
 
 def linear_classifier(votes: np.ndarray, targets: np.ndarray, penalty: float = 1e-4,
