@@ -50,6 +50,7 @@ class Experiment:
     seed: int = 345
     parallelism: int = 4
     ranges: dict = field(default_factory=dict)
+    interactions: list[tuple[str, str]] = field(default_factory=list)
 
     @property
     def label(self) -> str:
@@ -57,7 +58,7 @@ class Experiment:
 
     @property
     def formula(self) -> str:
-        return f"{self.label} ~ " + " + ".join(self.predictors)
+        return f"{self.label} ~ " + " + ".join([*self.predictors, *(f"{a}:{b}" for a, b in self.interactions)])
 
     def registry_row(self, spark: SparkSession, performance, measure: str) -> DataFrame:
         return spark.createDataFrame(
@@ -107,7 +108,7 @@ def prepare(train: DataFrame, rows: DataFrame, exp: Experiment, work_dir: str, t
     """Fit preprocessing on ``train`` and return (model, prepared train, prepared rows)."""
     imputed_path = f"{work_dir}/imputed_{tag}"
     prep = fit_preprocessing(train, exp.predictors, f"{work_dir}/donors_{tag}", donor_fraction=donor_fraction,
-                             imputed_path=imputed_path)
+                             imputed_path=imputed_path, interactions=exp.interactions)
     imputed = train.sparkSession.read.parquet(imputed_path)
     tr = _staged(with_label(finish_preprocessing(prep, imputed), exp.mode), f"{work_dir}/prepared_{tag}/train")
     ro = (_staged(with_label(prep.transform(rows), exp.mode), f"{work_dir}/prepared_{tag}/rows")

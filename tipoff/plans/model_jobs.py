@@ -169,7 +169,7 @@ def _candidates(spark: SparkSession, root: str, exp: ex.Experiment) -> DataFrame
         work = work_dir(spark, "tuning")
         return ex.tuning_predictions(ex.prepare(analysis, assessment, exp, work, "tune"), exp, f"{work}/candidates")
 
-    searched = (exp.type_of_model, exp.mode, exp.predictors, exp.grid_size, exp.seed, exp.ranges)
+    searched = (exp.type_of_model, exp.mode, exp.predictors, exp.interactions, exp.grid_size, exp.seed, exp.ranges)
     return _once(spark, root, f"candidates_{hashlib.sha1(repr(searched).encode()).hexdigest()[:16]}", search)
 
 

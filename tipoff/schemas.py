@@ -93,6 +93,9 @@ SHIPPED_PREDICTORS = [
     "t3_week_rank_avg_A", "t3_week_rank_avg_B",
 ]
 
+# Pairs whose products a model may take as further predictors: each side's conference wins and losses.
+CONFERENCE_INTERACTIONS = [("conf_wins_against_A", "conf_loss_against_A"), ("conf_wins_against_B", "conf_loss_against_B")]
+
 # The 30 predictors of the margin (regression) variant.
 MARGIN_PREDICTORS = [
     "rank_avg_A", "rank_avg_B",
