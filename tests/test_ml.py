@@ -1,6 +1,7 @@
 """Learned steps and metrics against brute-force versions on small rows built here."""
 
 import math
+import time
 
 import numpy as np
 import pandas as pd
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tipoff.ml import metrics
 from tipoff.ml.tuning import space_filling_grid
-from tipoff.ml.knn import KnnImputer
+from tipoff.ml.knn import KnnImputer, _tile_topk
 from tipoff.ml.preprocess import CenterScale, MeanImputer, NearZeroVariance, near_zero_variance_stats
 from tipoff.ml.sampling import stratified_split, validation_split
 
@@ -191,6 +192,28 @@ def test_knn_impute_matches_brute_force(spark, predictor_rows, tmp_path, k):
     assert len(got) == len(pdf)
 
 
+def test_distances_of_a_row_serve_all_its_missing_predictors():
+    rng = np.random.default_rng(3)
+    cols = [f"x{i}" for i in range(20)]
+
+    def rows(n, missing):
+        x = rng.normal(size=(n, len(cols)))
+        x[:, :missing] = np.nan
+        return pd.DataFrame(x, columns=cols).assign(_qid1=np.arange(n), _qid2=missing, game_id=np.arange(n), ATeamID=1)
+
+    search, donors = _tile_topk(cols, KEY, [1.0] * len(cols), 5), rows(10_000, 0)
+
+    def seconds(missing):
+        queries, taken = rows(32, missing), []
+        for _ in range(3):
+            start = time.perf_counter()
+            assert len(search(queries, donors)) == 32 * missing * 5
+            taken.append(time.perf_counter() - start)
+        return min(taken)
+
+    assert seconds(10) < 3 * seconds(1)
+
+
 def test_round_contributions_sum_to_the_season_log_loss(spark):
     rows = [(1, 2001, 1, "win", 0.9), (1, 2001, 1, "lose", 0.1), (2, 2001, 2, "win", 0.4), (3, 2002, None, "lose", 1.0),
             (4, 2002, 1, "win", 0.5)]
