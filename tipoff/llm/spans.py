@@ -1,4 +1,4 @@
-"""Spans of sensitive text: their written form, digest and the sample of documents that models learn from."""
+"""Spans of sensitive text: their written form, digest and the texts that models learn from."""
 
 from __future__ import annotations
 
@@ -6,7 +6,7 @@ import hashlib
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tipoff.llm.text_hashing import slices
@@ -43,6 +43,13 @@ def span_table(docs: DataFrame, base: Callable[[str], list[Span]], added: Callab
     return docs.select("doc_id", "text").mapInArrow(find, f"doc_id long, {columns}, base_sha256 string, spans string")
 
 
+def text_table(texts: DataFrame | list[str]) -> DataFrame:
+    """A table of texts as it is; a list of texts as a table with their positions as ``doc_id``."""
+    if isinstance(texts, DataFrame):
+        return texts
+    return SparkSession.builder.getOrCreate().createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+
+
 def sampled_texts(docs: DataFrame, most: int, telling: str) -> list[str]:
     """At most ``most`` texts that match the regular expression ``telling``, chosen by a hash of their ids.
 
