@@ -7,7 +7,6 @@ from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tipoff.llm.text_hashing import slices
 
@@ -48,14 +47,3 @@ def text_table(texts: DataFrame | list[str]) -> DataFrame:
     if isinstance(texts, DataFrame):
         return texts
     return SparkSession.builder.getOrCreate().createDataFrame(list(enumerate(texts)), "doc_id long, text string")
-
-
-def sampled_texts(docs: DataFrame, most: int, telling: str) -> list[str]:
-    """At most ``most`` texts that match the regular expression ``telling``, chosen by a hash of their ids.
-
-    Only ids are sorted; texts are fetched for the chosen ones.
-    """
-    chosen = docs.filter(F.col("text").rlike(telling)).select("doc_id").orderBy(F.xxhash64("doc_id")).limit(most)
-    # At most ``most`` ids, so broadcasting them is safe at any table size.
-    rows = docs.select("doc_id", "text").join(F.broadcast(chosen.distinct()), "doc_id").limit(most).collect()
-    return [r.text for r in sorted(rows, key=lambda r: (r.doc_id, r.text or "")) if r.text]
