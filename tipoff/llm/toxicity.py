@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tipoff.llm.storage import table
+from tipoff.llm.storage import kept, table
 from tipoff.llm.text_hashing import Words, slices, words
 
 # Most labelled documents of each class, and most unlabelled ones, that the models learn from.
@@ -47,10 +47,10 @@ def _features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part in slices(batch, "text"):
             w = words(part.column("text"), punctuation=False)
-            hashes = np.stack([w.beginnings(n) for n in BEGINNINGS], 1)
-            own = [np.unique(hashes[a:b]).tobytes() for a, b in zip(w.first[:-1], w.first[1:])]
+            hashes = np.stack([w.beginnings(n) for n in BEGINNINGS], 1).view(np.int64)
+            own = [np.unique(hashes[a:b]) for a, b in zip(w.first[:-1], w.first[1:])]
             votes = [v.tobytes() for v in _telling(w, part.column("text"))]
-            yield pa.RecordBatch.from_arrays([part.column("toxic"), pa.array(own, pa.binary()),
+            yield pa.RecordBatch.from_arrays([part.column("toxic"), pa.array(own, pa.list_(pa.int64())),
                                               pa.array(votes, pa.binary())], ["toxic", "features", "patterns"])
 
 
@@ -144,6 +144,20 @@ class ToxicityModel:
         return _sigmoid(total)
 
 
+def _lexicon(rows: DataFrame, n_toxic: int, n_clean: int) -> np.ndarray:
+    """Hashes of the most telling word beginnings, sorted; Spark counts the documents that have each."""
+    counts = (rows.filter("toxic >= 0").select("toxic", F.explode("features").alias("term")).groupBy("term")
+              .agg(F.count_if(F.col("toxic") == 1).alias("on_toxic"), F.count_if(F.col("toxic") == 0).alias("on_clean"))
+              .filter(F.col("on_toxic") >= min(LEAST_DOCUMENTS, n_toxic)).toArrow())
+    terms, on_toxic, on_clean = (counts.column(c).to_numpy() for c in ("term", "on_toxic", "on_clean"))
+    order = np.argsort(terms.view(np.uint64))
+    terms, on_toxic, on_clean = terms.view(np.uint64)[order], on_toxic[order], on_clean[order]
+    lift = (on_toxic + 0.5) / (n_toxic + 1) / ((on_clean + 0.5) / (n_clean + 1))
+    value = np.where(lift > 3, on_toxic * np.log(lift), 0)
+    best = np.argsort(-value, kind="stable")[:LEXICON_SIZE]
+    return np.sort(terms[best[value[best] > 0]])
+
+
 def fit_toxicity(docs: DataFrame, labels: DataFrame, per_class: int = SAMPLE_PER_CLASS) -> ToxicityModel:
     """Fit the voters, the label model and the classifier.
 
@@ -159,34 +173,25 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, per_class: int = SAMPLE_PER
               (marked.filter("toxic = 1"), marked.filter("toxic = 0"), others)]
     sample = chosen[0].union(chosen[1]).union(chosen[2])
     # At most three times per_class pairs of numbers, so broadcasting them is safe at any table size.
-    rows = (docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id").select("toxic", "text")
-            .mapInArrow(_features, "toxic int, features binary, patterns binary").collect())
-    toxic = np.array([r.toxic for r in rows], int)
-    if not (toxic == 1).any() or not (toxic == 0).any():
+    rows = kept(docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id").select("toxic", "text")
+                .mapInArrow(_features, "toxic int, features array<long>, patterns binary"), "toxicity-sample")
+    sizes = dict(rows.groupBy("toxic").count().collect())
+    if not sizes.get(1) or not sizes.get(0):
         return ToxicityModel(np.zeros(0, np.uint64), np.zeros(0), np.zeros(len(PATTERNS)), -30.0)
 
-    def counts(label: int, among: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
-        own = [np.frombuffer(r.features, np.uint64) for r in rows if r.toxic == label]
-        if among is not None:
-            own = [among[np.isin(among, x, assume_unique=True)] for x in own]
-        return np.unique(np.concatenate(own), return_counts=True)
-
-    terms, on_toxic = counts(1)
-    often = on_toxic >= min(LEAST_DOCUMENTS, (toxic == 1).sum())
-    terms, on_toxic = terms[often], on_toxic[often]
-    clean_terms, clean_counts = counts(0, terms)
-    on_clean = np.zeros(len(terms))
-    on_clean[np.searchsorted(terms, clean_terms)] = clean_counts
-    n_toxic, n_clean = (toxic == 1).sum(), (toxic == 0).sum()
-    lift = (on_toxic + 0.5) / (n_toxic + 1) / ((on_clean + 0.5) / (n_clean + 1))
-    value = np.where(lift > 3, on_toxic * np.log(lift), 0)
-    best = np.argsort(-value, kind="stable")[:LEXICON_SIZE]
-    lexicon = np.sort(terms[best[value[best] > 0]])
+    lexicon = _lexicon(rows, sizes[1], sizes[0])
+
+    def voted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in batches:
+            votes = [np.packbits(np.concatenate([np.isin(lexicon, np.array(own, np.int64).view(np.uint64)),
+                                                 np.frombuffer(patterns, bool)])).tobytes()
+                     for own, patterns in zip(b.column("features").to_numpy(False), b.column("patterns").to_pylist())]
+            yield pa.RecordBatch.from_arrays([b.column("toxic"), pa.array(votes, pa.binary())], ["toxic", "votes"])
 
-    votes = np.zeros((len(rows), len(lexicon) + len(PATTERNS)), bool)
-    for i, r in enumerate(rows):
-        votes[i, : len(lexicon)] = np.isin(lexicon, np.frombuffer(r.features, np.uint64), assume_unique=True)
-        votes[i, len(lexicon):] = np.frombuffer(r.patterns, bool)
+    found = sorted(map(tuple, rows.mapInArrow(voted, "toxic int, votes binary").collect()))
+    toxic = np.array([t for t, _ in found], int)
+    packed = np.frombuffer(b"".join(v for _, v in found), np.uint8).reshape(len(found), -1)
+    votes = np.unpackbits(packed, 1, len(lexicon) + len(PATTERNS)).astype(bool)
     weights, constant = linear_classifier(votes, label_model(votes, toxic))
     return ToxicityModel(lexicon, weights[: len(lexicon)], weights[len(lexicon):], constant)
 
