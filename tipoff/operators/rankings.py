@@ -17,9 +17,9 @@ from pyspark.sql import functions as F
 from tipoff.schemas import RANK_SYSTEMS
 
 OBS_KEY = ["Season", "RankingDayNum", "SystemName", "TeamID"]
-# Observations that one task groups, at most some 500 MB of memory. Their columns compress so well that partitions sized by
+# Observations that one task groups, some 500 MB of memory. Their columns compress so well that partitions sized by
 # their bytes on disk would hold many times more.
-ROWS_PER_TASK = 1_000_000
+ROWS_PER_TASK = 400_000
 
 
 def parse_seeds(seeds: DataFrame) -> DataFrame:
