@@ -6,8 +6,10 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tipoff.operators import rankings
 from tipoff.schemas import MATCHUP_IDS, SEEDS
 from tipoff.sources.csv_release import column_profile, load_csv_release, read_csv_table
+from tipoff.sources.ingest import ingest_rankings
 from tipoff.sources.sinks import csv_sink
 from tipoff.sources.tables import csv_scan, csv_scan_inferred
 
@@ -63,3 +65,12 @@ def test_plain_csv_scans_read_what_the_sink_wrote(spark, tmp_path):
     assert sorted(csv_scan(spark, str(tmp_path / "t"), KINDS).collect()) == sorted(rows.collect())
     assert dict(csv_scan_inferred(spark, str(tmp_path / "t")).dtypes) == {"id": "int", "x": "double", "s": "string"}
     assert csv_scan_inferred(spark, str(tmp_path / "t")).agg(F.sum("id")).first()[0] == 3
+
+
+def test_tasks_that_write_rankings_hold_a_fixed_number_of_rows(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(rankings, "ROWS_PER_TASK", 500)
+    ranks = spark.range(10_000).selectExpr("2019 + id % 2 AS Season", "id % 10 AS RankingDayNum", "' pom' AS SystemName",
+                                           "id div 10 AS TeamID", "id % 300 AS OrdinalRank")
+    written = ingest_rankings(spark, ranks, str(tmp_path / "rankings"))
+    assert written.count() == 10_000 and {r.SystemName for r in written.select("SystemName").distinct().collect()} == {"POM"}
+    assert max(r["count"] for r in written.groupBy(F.input_file_name()).count().collect()) < 1_000

@@ -42,18 +42,21 @@ def task_count(ordinals: DataFrame) -> int:
     return max(ordinals.sparkSession.sparkContext.defaultParallelism, math.ceil(ordinals.count() / ROWS_PER_TASK))
 
 
-def clean_observations(ordinals: DataFrame) -> DataFrame:
+def clean_observations(ordinals: DataFrame, in_order: bool = False) -> DataFrame:
     """One averaged rank per (Season, RankingDayNum, SystemName, TeamID).
 
     System names are trimmed and upper-cased. Exact copies count once, so the
     rank is the mean of a key's distinct ranks. Rows are dealt out by team-season once;
     this and every later step by team-season then needs no further shuffle. The number of partitions
-    follows the number of rows, so that a task's memory doesn't grow with the table.
+    follows the number of rows, so that a task's memory doesn't grow with the table. With ``in_order`` each task gets a
+    range of team-seasons, so that a table written by season has few files.
     """
     obs = ordinals.select(
         "Season", "RankingDayNum", F.upper(F.trim(F.col("SystemName"))).alias("SystemName"),
         "TeamID", "OrdinalRank",
-    ).repartition(task_count(ordinals), "Season", "TeamID")
+    )
+    deal = obs.repartitionByRange if in_order else obs.repartition
+    obs = deal(task_count(ordinals), "Season", "TeamID")
     return obs.groupBy(*OBS_KEY).agg(F.expr("avg(DISTINCT OrdinalRank)").alias("OrdinalRank"))
 
 

@@ -76,7 +76,7 @@ RANKING_SCHEMA = T.StructType([
 
 def ingest_rankings(spark: SparkSession, ordinals: DataFrame, path: str) -> DataFrame:
     """Publish one averaged rank per (Season, RankingDayNum, SystemName, TeamID), all days kept."""
-    write_table(clean_observations(ordinals), path, ["Season"])
+    write_table(clean_observations(ordinals, in_order=True), path, ["Season"], rebalance=False)
     return read_written(spark, path, RANKING_SCHEMA).select(*[f.name for f in RANKING_SCHEMA.fields])
 
 
