@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tipoff.ml import metrics
 from tipoff.ml.tuning import space_filling_grid
-from tipoff.ml.knn import KnnImputer, _tile_topk
+from tipoff.ml.knn import KnnImputer, _tile_topk, tile_counts
 from tipoff.ml.preprocess import CenterScale, MeanImputer, NearZeroVariance, near_zero_variance_stats
 from tipoff.ml.sampling import stratified_split, validation_split
 
@@ -214,6 +214,26 @@ def test_distances_of_a_row_serve_all_its_missing_predictors():
     assert seconds(10) < 3 * seconds(1)
 
 
+def test_donors_that_are_hardly_apart_are_told_apart():
+    rng = np.random.default_rng(5)
+    cols = ["a", "b", "c"]
+    x = np.column_stack([rng.random((4_000, 2)), np.arange(4_000.0)])
+    x[:, :2] *= 1e-6  # far closer than the steps that donors are screened by
+    x[0, :2], x[1, :2], x[2:6, 0] = 0, 1, np.nan
+    donors = pd.DataFrame(x, columns=cols).assign(_qid1=np.arange(4_000), _qid2=0, game_id=np.arange(4_000), ATeamID=1)
+    queries = donors.iloc[10:20].assign(c=np.nan)
+    got = _tile_topk(cols, KEY, [1.0, 1.0, 3_999.0], 5)(queries, donors)
+    for i in range(10, 20):
+        apart = np.nanmean(np.abs(x[:, :2] - x[i, :2]), axis=1).round(12)
+        apart[i] = np.inf
+        assert got[got["_qid1"] == i]["value"].tolist() == np.argsort(apart, kind="stable")[:5].tolist()
+
+
+def test_searches_of_some_thousand_rows_use_several_tasks():
+    assert tile_counts(10_000, 20_000) == (20, 1) and tile_counts(400, 2_000) == (1, 1)
+    assert tile_counts(1_000_000, 2_000_000) == (50, 40)
+
+
 def test_round_contributions_sum_to_the_season_log_loss(spark):
     rows = [(1, 2001, 1, "win", 0.9), (1, 2001, 1, "lose", 0.1), (2, 2001, 2, "win", 0.4), (3, 2002, None, "lose", 1.0),
             (4, 2002, 1, "win", 0.5)]
