@@ -9,8 +9,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from tipoff.ml import metrics
+from tipoff.ml.experiment import fit_partitions
 from tipoff.ml.tuning import space_filling_grid
 from tipoff.ml.knn import KnnImputer, _tile_topk, tile_counts
+from tipoff.ml.models import make_estimator
 from tipoff.ml.preprocess import CenterScale, MeanImputer, NearZeroVariance, near_zero_variance_stats
 from tipoff.ml.sampling import stratified_split, validation_split
 
@@ -234,6 +236,15 @@ def test_searches_of_some_thousand_rows_use_several_tasks():
     assert tile_counts(1_000_000, 2_000_000) == (50, 40)
 
 
+def test_fits_of_some_thousand_rows_use_several_tasks():
+    assert [fit_partitions(n) for n in (0, 2_000, 20_000, 200_000, 10_000_000)] == [1, 1, 5, 24, 50]
+
+
+def test_deep_forests_remember_where_each_row_is():
+    for mode in ("classification", "regression"):
+        assert make_estimator("rand_forest", mode, {"trees": 3}, 4).getCacheNodeIds()
+
+
 def test_round_contributions_sum_to_the_season_log_loss(spark):
     rows = [(1, 2001, 1, "win", 0.9), (1, 2001, 1, "lose", 0.1), (2, 2001, 2, "win", 0.4), (3, 2002, None, "lose", 1.0),
             (4, 2002, 1, "win", 0.5)]
